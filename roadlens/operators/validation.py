@@ -64,10 +64,11 @@ def jam_rules() -> list[tuple[str, Column]]:
 
 # The time-shape rule is applied after de-duplication by the cleaning job,
 # but a quarantine report lists it with the others.
-UNPARSABLE_TIME_RULE = (
-    "scraped_at_unparsable",
-    F.col("scraped_at").isNotNull() & ~well_formed_scrape_time("scraped_at"),
-)
+def unparsable_time_rule() -> tuple[str, Column]:
+    return (
+        "scraped_at_unparsable",
+        F.col("scraped_at").isNotNull() & ~well_formed_scrape_time("scraped_at"),
+    )
 
 
 def _passes(rules: list[tuple[str, Column]]) -> Column:
@@ -101,8 +102,8 @@ def rejected_rows(flat: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame
 
 
 def rejected_alerts(flat: DataFrame) -> DataFrame:
-    return rejected_rows(flat, alert_rules() + [UNPARSABLE_TIME_RULE])
+    return rejected_rows(flat, alert_rules() + [unparsable_time_rule()])
 
 
 def rejected_jams(flat: DataFrame) -> DataFrame:
-    return rejected_rows(flat, jam_rules() + [UNPARSABLE_TIME_RULE])
+    return rejected_rows(flat, jam_rules() + [unparsable_time_rule()])

@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "roadlens",
-                  shuffle_partitions: int = 8, extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (UTC clock, AQE on, no UI)."""
+                  shuffle_partitions: int = 8, driver_memory: str = "12g",
+                  extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings the jobs assume (UTC clock, AQE on, no UI).
+
+    ``driver_memory`` matters in local mode, where the driver runs the tasks.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
