@@ -80,7 +80,7 @@ def not_yet_landed(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     version in the join.  NULL keys never match, so such rows are kept.
     """
     versions = existing.select("uuid", "pub_millis").distinct()
-    return incoming.join(versions, ["uuid", "pub_millis"], "left_anti")
+    return incoming.join(versions, ["uuid", "pub_millis"], "left_anti").select(*incoming.columns)
 
 
 def append_new_versions(spark: SparkSession, incoming: DataFrame, landed_table: str,

@@ -44,10 +44,17 @@ def write_csv_new(df: DataFrame, path: str, header: bool) -> None:
     )
 
 
+# Marker for NULL on read.  Unquoted empty fields become it, so they read as
+# NULL while a quoted empty field ("") reads as the empty string.
+_READ_NULL = "\u0000"
+
+
 def read_csv(spark, path: str, schema, header: bool) -> DataFrame:
     """Reads a whole CSV folder written by ``write_csv_new`` with an explicit schema."""
     return (
         spark.read.schema(schema)
+        .option("nullValue", _READ_NULL)
+        .option("emptyValue", "")
         .option("header", str(header).lower())
         .option("quote", '"')
         .option("escape", '"')
