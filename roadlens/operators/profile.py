@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import strip_text
@@ -20,13 +20,25 @@ def duplicate_profile(tables: dict[str, DataFrame], key: str = "uuid") -> DataFr
     return out
 
 
-def approx_duplicate_profile(tables: dict[str, DataFrame], key: str = "uuid", rsd: float = 0.005) -> DataFrame:
-    """Per dataset: exact rows, estimated distinct keys (HyperLogLog++) and surplus."""
+# HLL sketch sizes (log2 of the register count).  2^16 registers give a
+# relative standard error near 0.4%, 2^14 near 0.8%.
+PROFILE_LG_K = 16
+GROUP_LG_K = 14
+
+
+def distinct_estimate(key: str, lg_k: int) -> Column:
+    """Estimated distinct non-NULL values of ``key`` from a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(key), lg_k)).cast("double")
+
+
+def approx_duplicate_profile(tables: dict[str, DataFrame], key: str = "uuid",
+                             lg_k: int = PROFILE_LG_K) -> DataFrame:
+    """Per dataset: exact rows, estimated distinct keys and estimated surplus."""
     out = None
     for name, df in tables.items():
         one = df.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct(key, rsd).cast("double").alias("unique_est"),
+            distinct_estimate(key, lg_k).alias("unique_est"),
         ).select(
             F.lit(name).alias("dataset"), "rows", "unique_est",
             (F.col("rows") - F.col("unique_est")).alias("duplicates_est"),
@@ -35,9 +47,9 @@ def approx_duplicate_profile(tables: dict[str, DataFrame], key: str = "uuid", rs
     return out
 
 
-def approx_distinct_by(df: DataFrame, group: str, key: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_by(df: DataFrame, group: str, key: str, lg_k: int = GROUP_LG_K) -> DataFrame:
     """Estimated distinct ``key`` values per ``group`` value."""
-    return df.groupBy(group).agg(F.approx_count_distinct(key, rsd).cast("double").alias("uuids_est"))
+    return df.groupBy(group).agg(distinct_estimate(key, lg_k).alias("uuids_est"))
 
 
 def distinct_by_key(df: DataFrame, key: str = "uuid") -> DataFrame:
