@@ -88,9 +88,22 @@ def lon_norm(lon: str | Column = "longitude") -> Column:
     return (col(lon) + F.lit(180)) / F.lit(360.0)
 
 
+def _iso_parts(ts_ntz: Column) -> tuple[Column, Column]:
+    """Whole-second ISO text and fraction digits of a zone-less timestamp.
+
+    Built from the timestamp's text form, which for TIMESTAMP_NTZ involves
+    no time zone, so the result does not depend on the session's zone.
+    """
+    text = ts_ntz.cast("string")
+    whole = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8))
+    frac = F.coalesce(F.regexp_extract(text, r"\.([0-9]+)$", 1), F.lit(""))
+    return whole, frac
+
+
 def render_scrape_time(ts: str | Column, offset: str = COLLECTOR_UTC_OFFSET) -> Column:
     """Wall-clock time with milliseconds (truncated) and a fixed UTC offset."""
-    return F.concat(F.date_format(col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit(offset))
+    whole, frac = _iso_parts(col(ts))
+    return F.concat(whole, F.lit("."), F.rpad(frac, 3, "0"), F.lit(offset))
 
 
 def epoch_millis_to_iso(ms: str | Column) -> Column:
@@ -98,9 +111,8 @@ def epoch_millis_to_iso(ms: str | Column) -> Column:
     or none on a whole second; NULL for NULL or 0."""
     ms = col(ms)
     ts = F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, ".SSSSSS")
-    text = F.when(F.pmod(ms, F.lit(1000)) == 0, whole).otherwise(F.concat(whole, frac))
+    whole, frac = _iso_parts(ts)
+    text = F.when(F.pmod(ms, F.lit(1000)) == 0, whole).otherwise(F.concat(whole, F.lit("."), F.rpad(frac, 6, "0")))
     return F.when(ms.isNotNull() & (ms != 0), text)
 
 

@@ -100,8 +100,8 @@ def merge_nearby(normalized: DataFrame, spec: CleaningSpec, per_day: bool = Fals
         df = df.withColumn("scrape_date", F.to_date("scraped_ts"))
         keys.append("scrape_date")
         columns.append("scrape_date")
-    order = newest_first("uuid", *spec.version_ties)
-    return latest_per_key(df, keys, order).select(*columns)
+    # uuid is unique after step 2, so it settles every remaining tie.
+    return latest_per_key(df, keys, newest_first("uuid")).select(*columns)
 
 
 def clean(flat: DataFrame, spec: CleaningSpec, per_day: bool = False) -> DataFrame:

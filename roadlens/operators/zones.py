@@ -22,6 +22,33 @@ from pyspark.sql import functions as F
 CELLS_PER_DEGREE = 20
 # Largest box-cell table sent whole to every task.
 BROADCAST_LIMIT = 1_000_000
+# Largest box-cell table built at all: the grid is coarsened until the boxes
+# cover at most this many cells, so one huge box cannot explode the table.
+MAX_BOX_CELLS = 2_000_000
+
+
+def grid_resolution(zones: DataFrame, preferred: int = CELLS_PER_DEGREE, max_cells: int = MAX_BOX_CELLS) -> int:
+    """Cells per degree: ``preferred``, halved until the boxes cover few enough cells.
+
+    One aggregate row (the summed cell extents) reaches the driver.
+    """
+    extents = zones.agg(
+        F.sum(F.col("north") - F.col("south")).alias("lat"),
+        F.sum(F.col("east") - F.col("west")).alias("lon"),
+        F.sum((F.col("north") - F.col("south")) * (F.col("east") - F.col("west"))).alias("area"),
+        F.count(F.lit(1)).alias("boxes"),
+    ).first()
+    if not extents or not extents["boxes"]:
+        return preferred
+    cpd = preferred
+    while cpd > 1:
+        # Cells of a box: (lat * cpd + 2) * (lon * cpd + 2), summed over boxes (an upper bound).
+        cells = (extents["area"] * cpd * cpd + 2 * cpd * (extents["lat"] + extents["lon"])
+                 + 4 * extents["boxes"])
+        if cells <= max_cells:
+            break
+        cpd //= 2
+    return max(cpd, 1)
 
 
 def _cell(coord: Column, cells_per_degree: int) -> Column:
@@ -50,10 +77,11 @@ def _inside(lat: Column, lon: Column) -> Column:
 
 
 def assign_boxes(points: DataFrame, zones: DataFrame, lat: str = "latitude", lon: str = "longitude",
-                 box_name: str = "box", cells_per_degree: int = CELLS_PER_DEGREE,
+                 box_name: str = "box", cells_per_degree: int | None = None,
                  broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """One row per (point row, containing box); points with a NULL coordinate or
     in no box give nothing.  ``box_name`` holds the containing box's name."""
+    cells_per_degree = cells_per_degree or grid_resolution(zones)
     cells = box_cells(zones.select("zone", "south", "north", "west", "east"), cells_per_degree)
     cells = cells.withColumnRenamed("zone", "__box")
     if cells.count() <= broadcast_limit:
@@ -67,7 +95,7 @@ def assign_boxes(points: DataFrame, zones: DataFrame, lat: str = "latitude", lon
     return joined.drop("_lat_cell", "_lon_cell", "south", "north", "west", "east").withColumnRenamed("__box", box_name)
 
 
-def overlapping_pairs(zones: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
+def overlapping_pairs(zones: DataFrame, cells_per_degree: int | None = None) -> DataFrame:
     """Unordered pairs of different boxes whose closed rectangles intersect
     (touching included), with ``zone_a < zone_b`` and the overlap area in
     square degrees (0 when they only touch).
@@ -77,6 +105,7 @@ def overlapping_pairs(zones: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE
     is reduced to one row.
     """
     z = zones.select("zone", "south", "north", "west", "east")
+    cells_per_degree = cells_per_degree or grid_resolution(z)
     cells = box_cells(z, cells_per_degree).select("zone", "_lat_cell", "_lon_cell")
     a = cells.select(F.col("zone").alias("zone_a"), "_lat_cell", "_lon_cell")
     b = cells.select(F.col("zone").alias("zone_b"), "_lat_cell", "_lon_cell")

@@ -59,3 +59,18 @@ def test_number_parsing(spark):
     assert nan != nan
     assert _one(spark, C.parse_double, "") is None
     assert _one(spark, C.parse_double, "1.2.3") is None
+
+
+def test_rendering_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([("2026-04-05T00:30:00.123456", 1745133786123)], "v string, ms bigint")
+    ts = C.parse_scrape_time(F.col("v"))
+    exprs = [C.render_scrape_time(ts), C.epoch_millis_to_iso(F.col("ms")), C.hour_block(ts, 3)]
+    before = df.select(*exprs).first()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone with daylight-saving changes, where local wall clocks skip or repeat hours.
+        spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+        after = df.select(*exprs).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(before) == tuple(after) == ("2026-04-05T00:30:00.123-03:00", "2025-04-20T07:23:06.123000", 0)
