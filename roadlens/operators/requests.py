@@ -6,20 +6,17 @@ The log may hold a row twice; every operator first keeps one row per
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadlens.operators.dedup import latest_per_key
+from roadlens.operators.expiry import HOT_GROUP_ROWS, replay_expiring_cache
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per request (log rows written twice are identical copies)."""
-    return log.dropDuplicates(["request_id"])
+    """One row per request: a log row written twice is an identical copy, so a
+    plain distinct (hash aggregation on the whole row) removes it."""
+    return log.distinct()
 
 
 def _pct(hits, total):
@@ -133,88 +130,29 @@ def lookup(requests: DataFrame, stores: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _replay_partition(keys: Sequence[str], ttl_us: int):
-    """Sequential replay of one sorted partition, streaming over its Arrow batches.
-
-    State (current key, time of its last fill) carries across batch
-    boundaries, so a key group never has to fit in one batch or in memory.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        last_fill = None
-        for pdf in batches:
-            n = len(pdf)
-            key_rows = list(zip(*[pdf[k].tolist() for k in keys])) if n else []
-            ts = pdf["_ts"].to_numpy(dtype=np.int64)
-            active = pdf["_active"].to_numpy(dtype=bool)
-            within = np.zeros(n, dtype=bool)
-            for i in range(n):
-                if not active[i]:
-                    continue
-                key = key_rows[i]
-                if key != current:
-                    current, last_fill = key, None
-                if last_fill is not None and ts[i] - last_fill < ttl_us:
-                    within[i] = True
-                else:
-                    last_fill = ts[i]
-            out = pdf.drop(columns=["_ts", "_active"])
-            out["_within"] = within
-            yield out
-
-    return run
-
-
-def replay_expiring_cache(df: DataFrame, keys: Sequence[str], ts: str, tie: str, active: str,
-                          ttl_seconds: int) -> DataFrame:
-    """Replays requests against an unbounded cache whose entries expire
-    ``ttl_seconds`` after they are filled.
-
-    Within each ``keys`` group, in (``ts``, ``tie``) order, an ``active`` row
-    is ``_within`` (a hit) when the group's last fill is less than the TTL
-    before it; otherwise it fills the entry.  A hit does not refresh the
-    entry.  Inactive rows neither hit nor fill (``_within`` false).
-
-    The replay is sequential inside a group, so rows are hash-partitioned on
-    the group keys and sorted; each partition is then replayed in one
-    streaming pass.
-    """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    prepared = (
-        df.withColumn("_ts", F.unix_micros(F.col(ts).cast("timestamp")))
-        .withColumn("_active", F.coalesce(F.col(active), F.lit(False)))
-        .repartition(n, *keys)
-        .sortWithinPartitions(*keys, "_ts", tie)
-    )
-    schema = T.StructType(
-        [f for f in prepared.schema.fields if f.name not in ("_ts", "_active")]
-        + [T.StructField("_within", T.BooleanType(), False)]
-    )
-    return prepared.mapInPandas(_replay_partition(list(keys), ttl_seconds * 1_000_000), schema)
-
-
-def expected_hits(requests: DataFrame, ttl_seconds: int = 5000) -> DataFrame:
+def expected_hits(requests: DataFrame, ttl_seconds: int = 5000,
+                  hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Expected outcome of each request under an expiring, unbounded cache per run.
 
     Failed requests (NULL hit) give NULL; a NULL uuid gives false.
     """
     active = F.col("hit").isNotNull() & F.col("uuid").isNotNull()
     base = requests.select("request_id", "run_id", "uuid", "sent_at", "hit", active.alias("_replays"))
-    replayed = replay_expiring_cache(base, ["run_id", "uuid"], "sent_at", "request_id", "_replays", ttl_seconds)
+    replayed = replay_expiring_cache(base, ["run_id", "uuid"], "sent_at", "request_id", "_replays",
+                                     ttl_seconds, hot_group_rows)
     expected = F.when(F.col("hit").isNull(), F.lit(None).cast("boolean")).otherwise(F.col("_within"))
     return replayed.select(
         "request_id", "run_id", "uuid", expected.alias("expected_hit"), F.col("hit").alias("observed_hit"),
     )
 
 
-def first_seen(requests: DataFrame, ttl_seconds: int = 5000) -> DataFrame:
+def first_seen(requests: DataFrame, ttl_seconds: int = 5000, hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Requests emitted when no earlier emitted request for the same uuid lies
     less than ``ttl_seconds`` before them; repeats inside that window are
     suppressed and do not extend it.  NULL uuids are dropped."""
     base = requests.where(F.col("uuid").isNotNull()).select(
         "request_id", "uuid", "sent_at", F.lit(True).alias("_replays"),
     )
-    replayed = replay_expiring_cache(base, ["uuid"], "sent_at", "request_id", "_replays", ttl_seconds)
+    replayed = replay_expiring_cache(base, ["uuid"], "sent_at", "request_id", "_replays", ttl_seconds,
+                                     hot_group_rows)
     return replayed.where(~F.col("_within")).select("request_id", "uuid", "sent_at")

@@ -64,11 +64,16 @@ LOG_SCHEMA = ("request_id bigint, run_id string, sent_at timestamp, workload str
               "size_mb int, kind string, uuid string, status_code int, hit boolean, latency_ms double")
 
 
-def test_expected_hits_and_first_seen_match_replay(spark):
+import pytest
+
+
+@pytest.mark.parametrize("hot_group_rows", [1_000_000, 0, 40])
+def test_expected_hits_and_first_seen_match_replay(spark, hot_group_rows):
+    # 0 sends every group through the parallel path, 40 splits them between both paths.
     rows = _made_up_log()
     log = rq.distinct_requests(spark.createDataFrame(rows, LOG_SCHEMA).repartition(5))
-    got = {r.request_id: r.expected_hit for r in rq.expected_hits(log).collect()}
-    emitted = {r.request_id for r in rq.first_seen(log).collect()}
+    got = {r.request_id: r.expected_hit for r in rq.expected_hits(log, hot_group_rows=hot_group_rows).collect()}
+    emitted = {r.request_id for r in rq.first_seen(log, hot_group_rows=hot_group_rows).collect()}
     pdf = pd.DataFrame(rows, columns=[c.split()[0] for c in LOG_SCHEMA.split(", ")]).drop_duplicates()
     pdf = pdf.sort_values(["sent_at", "request_id"])
     want, fills, want_emitted, last = {}, {}, set(), {}
