@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadlens.operators import cleaning, reports
 from roadlens.operators.ranking import rank_rows
 from roadlens.session import fresh_path
-from roadlens.sinks.files import replace, write_new
+from roadlens.sinks.files import write_new
 from roadlens.sources.tables import read_flat_alerts, read_flat_jams
 
 
@@ -48,61 +48,66 @@ def top_jam_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 class PipelineOutput:
     clean_alerts: str
     clean_jams: str
-    reports: dict[str, str]
+    reports: str
 
 
-# Report name, builder over the clean tables, and the stored order as
-# (descending column, ascending tie-breaker), or None for unordered reports.
+_LONG_FORM = ["report", "city", "type", "street", "hour_block", "n", "total_length"]
+_TYPES = {"city": "string", "type": "string", "street": "string", "hour_block": "int",
+          "n": "bigint", "total_length": "bigint"}
+
+# Report name, builder over the clean tables, and the column it is stored
+# in descending order of (None: any order), with its name as tie-breaker.
 REPORTS = {
     "city_type": (lambda a, j: reports.alerts_by_city_type(a), None),
     "hour_block": (lambda a, j: reports.alerts_by_hour_block(a), None),
-    "city": (lambda a, j: reports.alerts_by_city(a), ("n", "city")),
-    "accidents": (lambda a, j: reports.accidents_by_city(a), ("n", "city")),
-    "street": (lambda a, j: reports.alerts_by_street(a), ("n", "street")),
-    "jams": (lambda a, j: reports.jams_by_city(j), ("total_length", "city")),
+    "city": (lambda a, j: reports.alerts_by_city(a), "n"),
+    "accidents": (lambda a, j: reports.accidents_by_city(a), "n"),
+    "street": (lambda a, j: reports.alerts_by_street(a), "n"),
+    "jams": (lambda a, j: reports.jams_by_city(j), "total_length"),
 }
 
 
+def long_form(name: str, report: DataFrame, sort_by: str | None) -> DataFrame:
+    """One report in the shared long layout, with the key it is stored in order of."""
+    df = report.withColumn("report", F.lit(name))
+    for c, t in _TYPES.items():
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast(t))
+    rank_key = F.col(sort_by) if sort_by else F.lit(0).cast("bigint")
+    return df.select(*_LONG_FORM, rank_key.alias("_desc"))
+
+
 def run_pipeline(spark: SparkSession, flat_alerts: DataFrame, flat_jams: DataFrame, root: str,
                  run_id: str | None = None) -> PipelineOutput:
-    """Builds each clean table once and stores it, then writes every report to
-    its own folder under ``root``, replacing what a previous run left there.
+    """Builds each clean table once and stores it, then writes the six reports,
+    each to its own folder ``root/reports/report=<name>``, replacing what a
+    previous run left there.
 
     The clean tables of a run go to ``root/clean/<run_id>`` (the write fails
-    if they exist); the reports are read from the stored clean tables, so the
-    cleaning runs once for all six, and a rerun replaces the reports with
-    identical ones.
+    if they exist), and the reports are computed from the stored tables, so
+    the cleaning runs once for all six.  The reports are written in one job,
+    range-sorted so that the count reports are stored by count and the jam
+    report by total length, descending, ties by name.
     """
     run_id = run_id or uuid.uuid4().hex[:16]
     alerts_path, jams_path = f"{root}/clean/{run_id}/alerts", f"{root}/clean/{run_id}/jams"
     write_new(cleaning.clean_alerts(flat_alerts), alerts_path)
     write_new(cleaning.clean_jams(flat_jams), jams_path)
     alerts, jams = spark.read.parquet(alerts_path), spark.read.parquet(jams_path)
-    paths = {}
-    for name, (build, order) in REPORTS.items():
-        report = build(alerts, jams)
-        if order is not None:
-            report = report.orderBy(F.desc(order[0]), F.asc(order[1]))
-        paths[name] = f"{root}/reports/{name}"
-        replace(report, paths[name])
-    return PipelineOutput(alerts_path, jams_path, paths)
-
-
-_LONG_FORM = ["report", "city", "type", "street", "hour_block", "n", "total_length"]
+    parts = [long_form(name, build(alerts, jams), sort_by) for name, (build, sort_by) in REPORTS.items()]
+    combined = parts[0]
+    for p in parts[1:]:
+        combined = combined.unionByName(p)
+    ordered = combined.orderBy(F.asc("report"), F.desc("_desc"), F.asc("city"), F.asc("street"),
+                               F.asc("type"), F.asc("hour_block")).drop("_desc")
+    reports_path = f"{root}/reports"
+    ordered.write.mode("overwrite").partitionBy("report").parquet(reports_path)
+    return PipelineOutput(alerts_path, jams_path, reports_path)
 
 
 def reports_long_form(spark: SparkSession, output: PipelineOutput) -> DataFrame:
     """The stored reports as one table, one row per report row."""
-    out = None
-    for name, path in output.reports.items():
-        df = spark.read.parquet(path).withColumn("report", F.lit(name))
-        for c, t in [("city", "string"), ("type", "string"), ("street", "string"),
-                     ("hour_block", "int"), ("n", "bigint"), ("total_length", "bigint")]:
-            if c not in df.columns:
-                df = df.withColumn(c, F.lit(None).cast(t))
-        df = df.select(*_LONG_FORM)
-        out = df if out is None else out.unionByName(df)
-    return out
+    return spark.read.parquet(output.reports).select(*_LONG_FORM)
 
 
 def traffic_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
