@@ -49,9 +49,9 @@ def stream_latest_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-state table of alerts kept up to date from streamed landed rows."""
     root = fresh_path(spark, "stream_current_state")
     run_until_caught_up(jobs.start_current_state(
-        table_stream(spark, tables_dir, "alerts_landed"), f"{root}/state", f"{root}/_checkpoint",
+        table_stream(spark, tables_dir, "alerts_landed"), f"{root}/changes", f"{root}/_checkpoint",
     ))
-    return jobs.read_current_state(spark, f"{root}/state")
+    return jobs.read_current_state(spark, f"{root}/changes")
 
 
 def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.operators.cleaning import ALERTS, latest_versions
+from roadlens.operators.dedup import newest_as_max
 from roadlens.operators.requests import first_seen
 from roadlens.operators.validation import valid_alerts
 from roadlens.schemas import ALERT_LANDED_SCHEMA, ALERT_RAW_SCHEMA, JAM_LANDED_SCHEMA
@@ -68,29 +69,40 @@ def start_zone_counts(payloads: DataFrame, counts_table: str, checkpoint: str,
     return writer.start()
 
 
-def start_current_state(landed_alerts: DataFrame, state_table: str, checkpoint: str,
+def start_current_state(landed_alerts: DataFrame, changelog_table: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keeps the newest valid version of each alert uuid as landed rows stream in.
 
-    Rows may arrive in any order: a late row replaces the stored version only
-    if it comes first in the version order, so the final state equals the
-    batch result over all rows.
+    The best version per uuid is a streaming maximum held in the query's
+    state store (one row per uuid), so each micro-batch costs work in
+    proportion to its own rows.  In update mode every micro-batch appends
+    the uuids whose best version changed to a change log, under its batch id;
+    the current state is the newest version per uuid in that log.  Rows may
+    arrive in any order: a late row replaces the stored version only if it
+    comes first in the version order.
     """
+    valid = valid_alerts(flatten_alerts(landed_alerts))
+    order = newest_as_max(numeric=("longitude", "latitude"),
+                          text=("country", "city", "street", "type", "subtype"),
+                          tie_breakers=ALERTS.version_ties)
+    best = valid.groupBy("uuid").agg(
+        F.max(F.struct(order.alias("key"), F.struct(*ALERT_RAW_SCHEMA.fieldNames()).alias("row"))).alias("best")
+    )
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return latest_versions(rows, ALERTS)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        valid = valid_alerts(flatten_alerts(batch))
-        merge_into_buckets(latest_versions(valid, ALERTS), state_table, "uuid", ALERT_RAW_SCHEMA, merge)
+    def record(changes: DataFrame, batch_id: int) -> None:
+        write_batch_folder(changes.select("best.row.*"), changelog_table, batch_id)
 
-    writer = landed_alerts.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = (
+        best.writeStream.outputMode("update").foreachBatch(record)
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_current_state(spark: SparkSession, state_table: str) -> DataFrame:
-    return read_state(spark, state_table, ALERT_RAW_SCHEMA)
+def read_current_state(spark: SparkSession, changelog_table: str) -> DataFrame:
+    """Current state: the newest version of each uuid among the logged changes."""
+    return latest_versions(read_appended(spark, changelog_table, ALERT_RAW_SCHEMA), ALERTS)
 
 
 _SEEN_COLUMNS = ["request_id", "uuid", "sent_at"]

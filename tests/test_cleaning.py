@@ -122,3 +122,23 @@ def test_report_totals_match_clean_count(spark, small_tables):
     slice_ = {r.city: r.n for r in reports.alerts_by_city_type(clean).where("type = 'accident'").collect()}
     assert accidents == slice_
     clean.unpersist()
+
+
+def test_max_struct_order_matches_window_order(spark, odd_tables):
+    from roadlens.operators.dedup import newest_as_max
+    from roadlens.operators.validation import valid_alerts, valid_jams
+    from roadlens.sources.tables import read_flat_alerts, read_flat_jams
+
+    cases = [
+        (valid_alerts(read_flat_alerts(spark, odd_tables)), cleaning.ALERTS, ("longitude", "latitude"),
+         ("country", "city", "street", "type", "subtype")),
+        (valid_jams(read_flat_jams(spark, odd_tables)), cleaning.JAMS,
+         ("severity", "length", "speed", "longitude", "latitude"), ("country", "city", "street", "type")),
+    ]
+    for valid, spec, numeric, text in cases:
+        cols = valid.columns
+        key = newest_as_max(numeric, text, spec.version_ties)
+        by_max = valid.groupBy("uuid").agg(F.max(F.struct(key.alias("k"), F.struct(*cols).alias("row"))).alias("b"))
+        got = sorted(tuple(r) for r in by_max.select("b.row.*").collect())
+        want = sorted(tuple(r) for r in cleaning.latest_versions(valid, spec).select(*cols).collect())
+        assert got == want
