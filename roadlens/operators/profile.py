@@ -88,3 +88,24 @@ def search_events(docs: DataFrame, term: str, types: list[str], start_ms: int, e
 
 def _escape(text: str) -> str:
     return "".join(f"\\{c}" if not c.isalnum() else c for c in text)
+
+
+def incident_lifetimes(valid_with_zone: DataFrame, scraped_ts: Column) -> DataFrame:
+    """Per uuid of validated sightings: first and last well-formed scrape time,
+    seconds between them, sightings, distinct boxes and distinct versions.
+
+    One grouping by uuid; the distinct counts are planned as a two-level
+    aggregation, so a uuid re-sent in every run is combined map-side.
+    """
+    seen = valid_with_zone.withColumn("_ts", scraped_ts)
+    return seen.groupBy("uuid").agg(
+        F.min("_ts").alias("first_seen"),
+        F.max("_ts").alias("last_seen"),
+        F.count(F.lit(1)).alias("sightings"),
+        F.count_distinct("zone").alias("boxes"),
+        F.count_distinct("pub_millis").alias("versions"),
+    ).withColumn(
+        "lifetime_s",
+        (F.unix_micros(F.col("last_seen").cast("timestamp")) - F.unix_micros(F.col("first_seen").cast("timestamp")))
+        / F.lit(1_000_000.0),
+    )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.functions.columns import parse_scrape_time
 from roadlens.operators import cleaning, profile, validation
-from roadlens.sources.tables import read_flat_alerts, read_table
+from roadlens.sources.tables import flatten_alerts, read_flat_alerts, read_table
 
 LOADED_TABLES = ["alerts_landed", "jams_landed", "feed_payloads", "export_lines",
                  "lookup_requests", "run_logs", "zones"]
@@ -65,3 +66,11 @@ def search_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     published in the week from 2026-03-08 00:00 UTC."""
     return profile.search_events(read_flat_alerts(spark, tables_dir), SEARCH_TERM, SEARCH_TYPES,
                                  SEARCH_FROM_MS, SEARCH_UNTIL_MS)
+
+
+def incident_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each incident stays on the map: per alert uuid among validated
+    sightings, the first and last scrape time, the seconds between them, the
+    number of sightings, of boxes that returned it and of published versions."""
+    flat = flatten_alerts(read_table(spark, tables_dir, "alerts_landed"), "zone")
+    return profile.incident_lifetimes(validation.valid_alerts(flat), parse_scrape_time("scraped_at"))

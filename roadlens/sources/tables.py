@@ -18,13 +18,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def flatten_alerts(landed: DataFrame) -> DataFrame:
-    """The ten flat alert fields; ``location.x`` is longitude, ``location.y`` latitude."""
+def flatten_alerts(landed: DataFrame, *extra: str) -> DataFrame:
+    """The ten flat alert fields, then ``extra`` columns; ``location.x`` is
+    longitude, ``location.y`` latitude."""
     return landed.select(
         "uuid", "country", "city", "street", "type", "subtype",
         F.col("location.x").alias("longitude"),
         F.col("location.y").alias("latitude"),
-        "pub_millis", "scraped_at",
+        "pub_millis", "scraped_at", *extra,
     )
 
 
