@@ -109,3 +109,8 @@ def incident_lifetimes(valid_with_zone: DataFrame, scraped_ts: Column) -> DataFr
         (F.unix_micros(F.col("last_seen").cast("timestamp")) - F.unix_micros(F.col("first_seen").cast("timestamp")))
         / F.lit(1_000_000.0),
     )
+
+
+def decode_cache_entries(entries: DataFrame, schema) -> DataFrame:
+    """Cache entries (key, JSON value) back to rows of ``schema``."""
+    return entries.select(F.from_json("value", schema).alias("row")).select("row.*")

@@ -101,16 +101,17 @@ def dataset_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_documents(spark: SparkSession, docs: DataFrame, columns: list[str],
-                   number_sources: dict[str, str], destination: str) -> DataFrame:
-    """Loads typed documents into ``destination`` (created if absent), reports
-    bad records and the loaded count, and returns the stored documents."""
+                   number_sources: dict[str, str], destination: str, index: str) -> DataFrame:
+    """Loads typed documents of ``index`` into ``destination`` (created if
+    absent), reports bad records and the loaded count, and returns the stored
+    documents."""
     typed = docs.select(*columns)
     ensure_destination(spark, destination, typed.schema)
     bad = documents.bad_records(docs, number_sources)
     bad_path = f"{destination}_rejected"
     write_new(bad, bad_path)
-    write_documents(typed, destination)
-    stored = read_documents(spark, destination, typed.schema)
+    write_documents(typed, destination, index)
+    stored = read_documents(spark, destination, typed.schema, index)
     log.info("documents in %s: %d; records with unparsable numbers: %d",
              destination, stored.count(), spark.read.parquet(bad_path).count())
     return stored
@@ -120,23 +121,23 @@ def load_alert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw alert exports loaded as typed search documents."""
     docs = documents.alert_documents(_export_lines(spark, tables_dir))
     return load_documents(spark, docs, documents.ALERT_DOCUMENT_COLUMNS,
-                          documents.ALERT_NUMBER_SOURCES, fresh_path(spark, "alert_documents"))
+                          documents.ALERT_NUMBER_SOURCES, fresh_path(spark, "alert_documents"), "alerts")
 
 
 def load_jam_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw jam exports loaded as typed search documents."""
     docs = documents.jam_documents(_export_lines(spark, tables_dir))
     return load_documents(spark, docs, documents.JAM_DOCUMENT_COLUMNS,
-                          documents.JAM_NUMBER_SOURCES, fresh_path(spark, "jam_documents"))
+                          documents.JAM_NUMBER_SOURCES, fresh_path(spark, "jam_documents"), "jams")
 
 
 def load_with_transform(spark: SparkSession, docs: DataFrame, transform: Callable[[DataFrame], DataFrame],
-                        destination: str) -> DataFrame:
+                        destination: str, index: str) -> DataFrame:
     """Loads documents through a caller-supplied conversion between read and write."""
     converted = docs.transform(transform)
     ensure_destination(spark, destination, converted.schema)
-    write_documents(converted, destination)
-    return read_documents(spark, destination, converted.schema)
+    write_documents(converted, destination, index)
+    return read_documents(spark, destination, converted.schema, index)
 
 
 def canonical_type(docs: DataFrame) -> DataFrame:
@@ -148,4 +149,4 @@ def load_with_custom_transform(spark: SparkSession, tables_dir: str) -> DataFram
     """Alert exports loaded as documents through a caller conversion (here the
     canonical incident type)."""
     docs = documents.alert_documents(_export_lines(spark, tables_dir)).select(*documents.ALERT_DOCUMENT_COLUMNS)
-    return load_with_transform(spark, docs, canonical_type, fresh_path(spark, "alert_documents_custom"))
+    return load_with_transform(spark, docs, canonical_type, fresh_path(spark, "alert_documents_custom"), "alerts")

@@ -1,25 +1,43 @@
-"""Search-document destination: typed JSON Lines written in bounded batches."""
+"""Search-document destination: JSON Lines of ``{_index, _source}`` documents,
+written in bounded batches with NULL fields kept."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def ensure_destination(spark: SparkSession, path: str, schema: T.StructType) -> None:
+def document_schema(source: T.StructType) -> T.StructType:
+    return T.StructType([
+        T.StructField("_index", T.StringType()),
+        T.StructField("_source", source),
+    ])
+
+
+def ensure_destination(spark: SparkSession, path: str, source: T.StructType) -> None:
     """Creates the typed destination only if it is absent."""
-    spark.createDataFrame([], schema).write.mode("ignore").json(path)
+    spark.createDataFrame([], document_schema(source)).write.mode("ignore").json(path)
+
+
+def as_documents(df: DataFrame, index: str) -> DataFrame:
+    """Each row wrapped as a document of ``index``."""
+    return df.select(F.lit(index).alias("_index"), F.struct(*[F.col(c) for c in df.columns]).alias("_source"))
 
 
-def write_documents(df: DataFrame, path: str, batch_size: int = 1000) -> None:
-    """Appends documents, at most ``batch_size`` per file, NULL fields kept."""
+def write_documents(df: DataFrame, path: str, index: str, batch_size: int = 1000) -> None:
+    """Appends rows as documents, at most ``batch_size`` per file, NULL fields kept."""
     (
-        df.write.mode("append")
+        as_documents(df, index).write.mode("append")
         .option("maxRecordsPerFile", str(batch_size))
         .option("ignoreNullFields", "false")
         .json(path)
     )
 
 
-def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+def read_documents(spark: SparkSession, path: str, source: T.StructType, index: str | None = None) -> DataFrame:
+    """The stored documents' sources (of one index, when given), typed by ``source``."""
+    docs = spark.read.schema(document_schema(source)).json(path)
+    if index is not None:
+        docs = docs.where(F.col("_index") == index)
+    return docs.select("_source.*")

@@ -110,3 +110,21 @@ def test_load_status(spark):
     assert a.size_bytes == sum(len(t.encode("utf-8")) + 1 for f, _, t in LINES if f == "alerts_export_1.csv")
     assert got["other.csv"].kind is None and got["other.csv"].header_ok is False
     assert got["jams_export_1.csv"].header_ok is True
+
+
+def test_documents_keep_nulls_and_batches(spark, tmp_path):
+    import json
+
+    from roadlens.plans.export_jobs import load_documents
+
+    docs = documents.alert_documents(spark.createDataFrame(LINES, LINE_SCHEMA))
+    dest = str(tmp_path / "dest")
+    stored = load_documents(spark, docs, documents.ALERT_DOCUMENT_COLUMNS,
+                            documents.ALERT_NUMBER_SOURCES, dest, "alerts")
+    assert stored.count() == 3
+    lines = [json.loads(x) for f in sorted((tmp_path / "dest").glob("part-*.json")) for x in f.read_text().splitlines()]
+    assert all(d["_index"] == "alerts" and set(d["_source"]) == set(documents.ALERT_DOCUMENT_COLUMNS) for d in lines)
+    assert any(d["_source"]["subtype"] is None for d in lines)
+    again = load_documents(spark, docs, documents.ALERT_DOCUMENT_COLUMNS,
+                           documents.ALERT_NUMBER_SOURCES, str(tmp_path / "dest2"), "alerts")
+    assert again.count() == 3
