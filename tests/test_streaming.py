@@ -73,3 +73,50 @@ def test_current_state_is_independent_of_arrival_order(spark, small_tables, tmp_
     got = jobs.read_current_state(spark, str(state)).collect()
     want = latest_alerts(flatten_alerts(spark.read.parquet(src))).collect()
     assert multiset(got) == multiset(want)
+
+
+def test_zone_counts_count_each_reply_once_across_restarts(spark, small_tables, tmp_path):
+    src = f"{small_tables}/feed_payloads.parquet"
+    staged, incoming = tmp_path / "staged", tmp_path / "incoming"
+    staged.mkdir()
+    incoming.mkdir()
+    parts = _split_table(src, str(staged), "feed_payloads", 3)
+    schema = spark.read.parquet(src).schema
+    counts = str(tmp_path / "counts")
+
+    def run_once():
+        stream = file_stream(spark, str(incoming), "feed_payloads-*.parquet", schema, max_files_per_trigger=1)
+        run_until_caught_up(jobs.start_zone_counts(stream, counts, str(tmp_path / "_cp")))
+
+    os.link(parts[0], incoming / os.path.basename(parts[0]))
+    run_once()
+    for p in parts[1:]:
+        os.link(p, incoming / os.path.basename(p))
+    run_once()
+    run_once()
+    zones = spark.read.parquet(f"{small_tables}/zones.parquet")
+    got = feed.zone_totals(spark.read.parquet(counts), zones).collect()
+    want = feed.ingest_counts(spark.read.parquet(src), zones).collect()
+    assert multiset(got) == multiset(want)
+
+
+def test_first_seen_stream_is_independent_of_arrival_order(spark, small_tables, tmp_path):
+    from roadlens.operators.requests import distinct_requests, first_seen
+
+    src = f"{small_tables}/lookup_requests.parquet"
+    table = pq.read_table(src)
+    # Latest requests arrive first, so later batches hold earlier requests.
+    order = sorted(range(table.num_rows), key=lambda i: -table.column("sent_at")[i].value)
+    reordered = table.take(order)
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    step = -(-reordered.num_rows // 3)
+    for i in range(3):
+        pq.write_table(reordered.slice(i * step, step), incoming / f"requests-{i}.parquet")
+    stream = file_stream(spark, str(incoming), "requests-*.parquet", spark.read.parquet(src).schema, 1)
+    run_until_caught_up(jobs.start_first_seen(stream, str(tmp_path / "seen"), str(tmp_path / "emitted"),
+                                              str(tmp_path / "_cp")))
+    schema = spark.read.parquet(src).select("request_id", "uuid", "sent_at").schema
+    got = jobs.read_emitted(spark, str(tmp_path / "emitted"), schema).collect()
+    want = first_seen(distinct_requests(spark.read.parquet(src))).collect()
+    assert multiset(got) == multiset(want)
