@@ -40,11 +40,6 @@ def missing_text(c: str | Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def present_text(c: str | Column) -> Column:
-    c = col(c)
-    return c.isNotNull() & (c != F.lit(""))
-
-
 def in_range(c: str | Column, low: float, high: float) -> Column:
     """Inclusive range test that is false for NULL and NaN."""
     c = col(c)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from roadlens.functions.columns import render_scrape_time, strip_text
 from roadlens.operators import cleaning, documents
 from roadlens.schemas import (
-    ALERT_CLEAN_CSV_SCHEMA, ALERT_EXPORT_HEADER, ALERT_RAW_COLUMNS, ALERT_RAW_SCHEMA,
-    JAM_CLEAN_CSV_SCHEMA, JAM_EXPORT_HEADER, JAM_RAW_COLUMNS, JAM_RAW_SCHEMA,
+    ALERT_CLEAN_CSV_SCHEMA, ALERT_EXPORT_HEADER, ALERT_RAW_SCHEMA,
+    JAM_CLEAN_CSV_SCHEMA, JAM_EXPORT_HEADER, JAM_RAW_SCHEMA,
 )
 from roadlens.session import fresh_path
 from roadlens.sinks.documents import ensure_destination, read_documents, write_documents

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from roadlens.operators.requests import distinct_requests
 from roadlens.session import fresh_path
 from roadlens.sources import feed
 from roadlens.sources.tables import read_table, table_path

@@ -17,9 +17,6 @@ from roadlens.streaming.common import (
     bucket_of, merge_into_buckets, read_appended, read_buckets, read_state, write_batch_folder,
 )
 
-ALERT_LANDED_COLUMNS = ALERT_LANDED_SCHEMA.fieldNames()
-
-
 def start_landing(payloads: DataFrame, alerts_table: str, jams_table: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Lands a stream of feed replies into the alert and jam tables.

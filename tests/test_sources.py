@@ -53,3 +53,40 @@ def test_cache_entries_round_trip(spark):
     assert sorted(r.key for r in entries.collect()) == ["u1", "u2"]
     back = profile.decode_cache_entries(entries, ALERT_RAW_SCHEMA)
     assert Counter(tuple(r) for r in back.collect()) == Counter(rows)
+
+
+def test_raw_jam_reader_and_clean_round_trip(spark, tmp_path):
+    from roadlens.operators import cleaning
+    from roadlens.sinks.files import write_csv_new
+    from roadlens.sources.csv_files import read_clean, read_raw_jams
+
+    folder = tmp_path / "jams"
+    folder.mkdir()
+    # Made-up jam export with a decimal severity and a NaN speed.
+    (folder / "part-1.csv").write_text(
+        "uuid,severity,country,length,speed,city,street,type,line.0.x,line.0.y,pubMillis,scraped_at\n"
+        "101,3,CI,500,2.5,Santiago,Alameda,MEDIUM,-70.651,-33.441,1000,2025-04-20T06:00:00.000001\n"
+        "102,3.0,CI,800,NaN,Santiago,Alameda,MEDIUM,-70.659,-33.449,2000,2025-04-20T11:59:00\n",
+        encoding="utf-8",
+    )
+    raw = {r.uuid: r for r in read_raw_jams(spark, str(folder)).collect()}
+    assert raw["101"].severity == 3 and raw["101"].speed == 2.5
+    assert raw["102"].severity is None and raw["102"].speed != raw["102"].speed
+    clean = cleaning.clean_jams(read_raw_jams(spark, str(folder)))
+    out = str(tmp_path / "clean")
+    from roadlens.functions.columns import render_scrape_time
+    write_csv_new(clean.withColumn("scraped_ts", render_scrape_time("scraped_ts")), out, header=False)
+    (row,) = read_clean(spark, out, "jams").collect()
+    assert row.uuid == "101" and row.scraped_ts == "2025-04-20T06:00:00.000-03:00" and row.hour_block == 1
+
+
+def test_every_reference_statement_runs(small_tables):
+    from roadlens.plans.reference_sql import available, reference_sql
+
+    from .helpers import duckdb_over
+
+    con = duckdb_over(small_tables)
+    names = available()
+    assert "clean_alerts" in names and "traffic_reports" in names
+    for name in names:
+        con.execute(f"SELECT count(*) FROM ({reference_sql(name)})").fetchone()
