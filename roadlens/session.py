@@ -58,9 +58,16 @@ def work_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Sets the RDD checkpoint folder from ``work_root`` when none is set yet."""
-    sc = spark.sparkContext
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """Sets the RDD checkpoint folder from ``work_root`` when none is set yet.
+
+    A session without a local SparkContext (a remote client) relies on the
+    server's own setting and is left unchanged.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return None
     current = sc.getCheckpointDir()
     if current:
         return current
