@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +31,20 @@ def land_payloads(payloads: DataFrame, alerts_table: str, jams_table: str) -> La
     """Appends the alerts and jams of usable replies to the landed tables.
 
     Failed or unparsable replies are skipped and counted; an empty batch
-    writes nothing.
+    writes nothing.  The bodies are parsed once: the parsed replies are kept
+    (memory, then disk) for the count and both appends.
     """
-    counts = (
-        feed.parse_payloads(payloads)
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("usable")).alias("skipped"))
-        .first()
-    )
-    alerts, jams = feed.parse_feed(payloads)
-    report = LandingReport(
-        payloads=int(counts["n"]), skipped=int(counts["skipped"] or 0),
-        alerts_written=append(alerts, alerts_table), jams_written=append(jams, jams_table),
-    )
+    parsed = feed.parse_payloads(payloads).select("zone", "scraped_at", "usable", "doc")
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("usable")).alias("skipped")).first()
+        report = LandingReport(
+            payloads=int(counts["n"]), skipped=int(counts["skipped"] or 0),
+            alerts_written=append(feed.alert_rows(parsed), alerts_table),
+            jams_written=append(feed.jam_rows(parsed), jams_table),
+        )
+    finally:
+        parsed.unpersist()
     log.info("landed feed replies: %s", report)
     return report
 
