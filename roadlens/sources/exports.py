@@ -35,18 +35,6 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_header(lines: DataFrame) -> DataFrame:
-    """Data lines (all but the first of each file) with their file's header.
-
-    The header table has one row per file; adaptive execution broadcasts it
-    when its measured size allows and shuffles otherwise.
-    """
-    return (
-        lines.join(headers(lines), "file_name")
-        .where(F.col("line_no") > F.col("header_no"))
-    )
-
-
 def parsed_fields(line: Column) -> Column:
     """CSV fields of one line as a struct of text columns ``f0`` .. ``f15``.
 
@@ -67,16 +55,28 @@ def header_names(header: Column) -> Column:
     return F.split(text, ",", -1)
 
 
-def _split(lines: DataFrame, prefix: str) -> DataFrame:
+def _split(lines: DataFrame, prefix: str, file_columns: dict[str, Column] | None = None) -> DataFrame:
     """Data lines with their fields parsed once, as the array column ``_fields``.
 
-    The parsed array comes out of a generator on purpose: filters of later
-    steps (validation) cannot be pushed below a generator, so they read the
-    parsed fields instead of re-running the CSV parse once per reference.
+    ``file_columns`` are computed once per file from its header (column
+    ``header``) and carried to the file's records.  The per-file table has
+    one row per file; adaptive execution broadcasts it when its measured
+    size allows and shuffles otherwise.  The parsed array comes
+    out of a generator on purpose: filters of later steps (validation)
+    cannot be pushed below a generator, so they read the parsed fields
+    instead of re-running the CSV parse once per reference.
     """
+    files = export_files(lines, prefix)
+    per_file = headers(files)
+    extra = list(file_columns or {})
+    if file_columns:
+        per_file = per_file.select("file_name", "header_no", *[c.alias(n) for n, c in file_columns.items()])
+    else:
+        per_file = per_file.select("file_name", "header_no")
+    records = files.join(per_file, "file_name").where(F.col("line_no") > F.col("header_no"))
     fields = field_array(parsed_fields(F.col("line")))
-    return with_header(export_files(lines, prefix)).select(
-        "file_name", "line_no", "header",
+    return records.select(
+        "file_name", "line_no", *extra,
         F.inline(F.array(F.struct(fields.alias("_fields")))),
     )
 
@@ -90,11 +90,14 @@ def named_records(lines: DataFrame, prefix: str, names: list[str]) -> DataFrame:
     """Records of the matching files, fields matched to their file's header names.
 
     Output columns are ``names`` as text (NULL when the header lacks a name).
+    The position of each name is looked up once per file, in the header table.
     """
-    split = _split(lines, prefix).withColumn("_names", header_names(F.col("header")))
+    hdr = header_names(F.col("header"))
+    positions = {f"_pos{i}": (F.array_position(hdr, n) - 1).cast("int") for i, n in enumerate(names)}
+    split = _split(lines, prefix, positions)
     return split.select(
         "file_name", "line_no",
-        *[F.get("_fields", (F.array_position("_names", n) - 1).cast("int")).alias(n) for n in names],
+        *[F.get("_fields", F.col(f"_pos{i}")).alias(n) for i, n in enumerate(names)],
     )
 
 
