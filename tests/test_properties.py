@@ -57,3 +57,40 @@ def test_clean_alerts_agree_with_reference_sql(spark, rows):
         con.execute(reference_sql("alerts_by_city_type")).fetchall())
     latest = cleaning.latest_alerts(flatten_alerts(df))
     assert multiset(latest.collect()) == multiset(con.execute(reference_sql("latest_alerts")).fetchall())
+
+
+JAM_ROW = st.tuples(
+    st.sampled_from([None, "", "101", "102", "103"]),
+    st.sampled_from([None, -1, 0, 3]), TEXT,
+    st.sampled_from([None, -50, 0, 500]), st.sampled_from([None, 0.0, -1.0, 2.5, float("nan")]),
+    TEXT, TEXT, st.sampled_from([None, "", "SMALL", "small", "LARGE"]),
+    st.sampled_from([None, [], [(-70.651, -33.441)], [(-70.659, -33.449), (0.0, 0.0)], [(None, -33.4)]]),
+    st.sampled_from([None, 1000, 2000]), TIME,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(JAM_ROW, min_size=1, max_size=40))
+def test_clean_jams_agree_with_reference_sql(spark, rows):
+    from roadlens.schemas import JAM_LANDED_SCHEMA
+    from roadlens.sources.tables import flatten_jams
+
+    landed = [(u, sev, co, ln, sp, ci, stt, ty,
+               None if line is None else [{"x": x, "y": y} for x, y in line], p, "Z", sc)
+              for (u, sev, co, ln, sp, ci, stt, ty, line, p, sc) in rows]
+    df = spark.createDataFrame(landed, JAM_LANDED_SCHEMA)
+    point = pa.struct([("x", pa.float64()), ("y", pa.float64())])
+    arrow = pa.Table.from_pylist(
+        [dict(zip(JAM_LANDED_SCHEMA.fieldNames(), r)) for r in landed],
+        schema=pa.schema([
+            ("uuid", pa.string()), ("severity", pa.int32()), ("country", pa.string()), ("length", pa.int32()),
+            ("speed", pa.float64()), ("city", pa.string()), ("street", pa.string()), ("type", pa.string()),
+            ("line", pa.list_(point)), ("pub_millis", pa.int64()), ("zone", pa.string()), ("scraped_at", pa.string()),
+        ]),
+    )
+    con = duckdb.connect()
+    con.register("jams_landed", arrow)
+    clean = cleaning.clean_jams(flatten_jams(df))
+    assert multiset(clean.collect()) == multiset(con.execute(reference_sql("clean_jams")).fetchall())
+    assert multiset(reports.jams_by_city(clean).collect()) == multiset(
+        con.execute(reference_sql("jams_by_city")).fetchall())
