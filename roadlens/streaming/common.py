@@ -2,25 +2,20 @@
 
 Sinks written from ``foreachBatch`` are made idempotent per batch, so the
 exactly-once guarantee of the checkpointed source carries over to them:
-
-* appends go to a ``batch_id=<n>`` folder that a replayed batch overwrites;
-* keyed state lives in a table partitioned by a hash bucket of the key, and
-  a batch rewrites only the buckets it touches (dynamic partition
-  overwrite), from a merge that gives the same result when replayed.
+each batch writes to its own ``batch_id=<n>`` folder, which a replayed batch
+overwrites.  Keyed history is additionally partitioned by a hash bucket of
+the key, so a batch reads back only the buckets it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlens.session import checkpointed
 
-# Hash buckets of a keyed state table.
+# Hash buckets of keyed history tables.
 STATE_BUCKETS = 64
 
 
@@ -54,52 +49,6 @@ def read_appended(spark: SparkSession, table: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
-def read_buckets(spark: SparkSession, table: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
-    """Rows of the given buckets of a bucketed state table (empty if none stored)."""
-    full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
-    try:
-        return spark.read.schema(full).parquet(table).where(F.col("bucket").isin(buckets))
-    except Exception:
-        return spark.createDataFrame([], full)
-
-
-def read_state(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Every bucket of a bucketed state table, without the bucket column."""
-    try:
-        return spark.read.parquet(table).select(*schema.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-def merge_into_buckets(batch: DataFrame, table: str, key: str, schema: T.StructType,
-                       merge: Callable[[DataFrame], DataFrame], buckets: int = STATE_BUCKETS) -> None:
-    """Upserts a micro-batch into a bucketed state table.
-
-    ``merge`` receives the stored rows of the touched buckets together with
-    the batch rows and returns the new content of those buckets.  It must be
-    idempotent (merging the same batch twice changes nothing) so that a
-    replayed batch leaves the same state.
-    """
-    spark = batch.sparkSession
-    keyed = batch.select(*schema.fieldNames()).withColumn("bucket", bucket_of(key, buckets))
-    # One row per touched bucket: at most ``buckets`` values reach the driver.
-    touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    stored = read_buckets(spark, table, schema, touched)
-    merged = (
-        merge(stored.unionByName(keyed)).select(*schema.fieldNames())
-        .withColumn("bucket", bucket_of(key, buckets))
-    )
-    # The merged buckets are materialised before the stored ones are replaced,
-    # since they are computed from them.
-    new_state = checkpointed(merged)
-    (
-        new_state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(table)
-    )
-
-
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Waits for an ``availableNow`` query to finish and re-raises its failure."""
     query.awaitTermination()

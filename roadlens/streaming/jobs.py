@@ -13,9 +13,8 @@ from roadlens.operators.validation import valid_alerts
 from roadlens.schemas import ALERT_LANDED_SCHEMA, ALERT_RAW_SCHEMA, JAM_LANDED_SCHEMA
 from roadlens.sources import feed
 from roadlens.sources.tables import flatten_alerts
-from roadlens.streaming.common import (
-    bucket_of, merge_into_buckets, read_appended, read_buckets, read_state, write_batch_folder,
-)
+from roadlens.streaming.common import bucket_of, read_appended, write_batch_folder
+
 
 def start_landing(payloads: DataFrame, alerts_table: str, jams_table: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
@@ -109,32 +108,31 @@ def start_first_seen(requests: DataFrame, seen_table: str, emitted_table: str, c
                      ttl_seconds: int = 5000, available_now: bool = True) -> StreamingQuery:
     """Emits a key when first seen and suppresses its repeats for ``ttl_seconds``.
 
-    Requests are kept per uuid bucket; each micro-batch recomputes the emitted
-    requests of the buckets it touches from all their requests, so rows that
-    arrive late or out of order still give the same final result.  A request
-    logged twice counts once.
+    Both tables are append-only, one folder per micro-batch, so a replayed
+    batch overwrites exactly its own output.  Each batch stores its requests
+    (by uuid hash bucket), then recomputes the emitted requests of the uuids
+    it touched from all their stored requests, and appends that set tagged
+    with its batch id.  A uuid's current emitted set is the one of the latest
+    batch that touched it, so requests arriving late or out of order still
+    give the same final result.  A request logged twice counts once.
     """
-    seen_schema = requests.select(*_SEEN_COLUMNS).schema
-
-    def keep_distinct(rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates(["request_id"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col("uuid").isNotNull()).select(*_SEEN_COLUMNS)
-        merge_into_buckets(rows, seen_table, "uuid", seen_schema, keep_distinct)
-        # One row per touched bucket reaches the driver.
-        touched = [r["b"] for r in rows.select(bucket_of("uuid").alias("b")).distinct().collect()]
-        if not touched:
+        rows = batch.where(F.col("uuid").isNotNull()).select(*_SEEN_COLUMNS).withColumn("bucket", bucket_of("uuid"))
+        if rows.isEmpty():
             return
-        all_rows = read_buckets(spark, seen_table, seen_schema, touched).drop("bucket")
-        emitted = first_seen(all_rows, ttl_seconds)
-
-        def replace_all(stored: DataFrame) -> DataFrame:
-            # The emitted set of a bucket is recomputed whole from its requests.
-            return emitted
-
-        merge_into_buckets(emitted, emitted_table, "uuid", seen_schema, replace_all)
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{seen_table}/batch_id={batch_id}")
+        touched = rows.select("uuid", "bucket").distinct()
+        # One row per touched bucket reaches the driver, at most STATE_BUCKETS.
+        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        history = (
+            spark.read.parquet(seen_table).where(F.col("bucket").isin(buckets))
+            .join(touched.select("uuid"), "uuid", "left_semi")
+            .select(*_SEEN_COLUMNS).distinct()
+        )
+        emitted = first_seen(history, ttl_seconds)
+        emitted.write.mode("overwrite").parquet(f"{emitted_table}/batch_id={batch_id}")
 
     writer = requests.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -142,4 +140,10 @@ def start_first_seen(requests: DataFrame, seen_table: str, emitted_table: str, c
 
 
 def read_emitted(spark: SparkSession, emitted_table: str, schema) -> DataFrame:
-    return read_state(spark, emitted_table, schema)
+    """Current emitted requests: for each uuid, those of the latest batch that touched it."""
+    try:
+        log = spark.read.parquet(emitted_table)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    latest = log.groupBy("uuid").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(latest, ["uuid", "batch_id"]).select(*schema.fieldNames())

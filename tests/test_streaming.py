@@ -120,3 +120,30 @@ def test_first_seen_stream_is_independent_of_arrival_order(spark, small_tables,
     got = jobs.read_emitted(spark, str(tmp_path / "emitted"), schema).collect()
     want = first_seen(distinct_requests(spark.read.parquet(src))).collect()
     assert multiset(got) == multiset(want)
+
+
+def test_first_seen_stream_resumes_after_restart(spark, small_tables, tmp_path):
+    from roadlens.operators.requests import distinct_requests, first_seen
+
+    src = f"{small_tables}/lookup_requests.parquet"
+    staged, incoming = tmp_path / "staged", tmp_path / "incoming"
+    staged.mkdir()
+    incoming.mkdir()
+    parts = _split_table(src, str(staged), "requests", 3)
+    schema = spark.read.parquet(src).schema
+
+    def run_once():
+        stream = file_stream(spark, str(incoming), "requests-*.parquet", schema, max_files_per_trigger=1)
+        run_until_caught_up(jobs.start_first_seen(stream, str(tmp_path / "seen"), str(tmp_path / "emitted"),
+                                                  str(tmp_path / "_cp")))
+
+    os.link(parts[2], incoming / os.path.basename(parts[2]))
+    run_once()
+    for p in parts[:2]:
+        os.link(p, incoming / os.path.basename(p))
+    run_once()
+    run_once()
+    out_schema = spark.read.parquet(src).select("request_id", "uuid", "sent_at").schema
+    got = jobs.read_emitted(spark, str(tmp_path / "emitted"), out_schema).collect()
+    want = first_seen(distinct_requests(spark.read.parquet(src))).collect()
+    assert multiset(got) == multiset(want)
