@@ -133,3 +133,16 @@ def test_rank_rows_is_a_total_order_across_partitions(spark):
     want = sorted(data, key=lambda t: (-t[1], t[0]))
     assert [(r.street, r.n) for r in ranked] == want
     assert [r["rank"] for r in ranked] == list(range(1, len(data) + 1))
+
+
+def test_assign_boxes_without_broadcast_and_with_a_huge_box(spark):
+    rng = random.Random(9)
+    pts = [(i, rng.uniform(-60, 60), rng.uniform(-170, 170)) for i in range(300)]
+    boxes = ZONES + [("World", 90.0, -90.0, -180.0, 180.0)]
+    zdf = spark.createDataFrame(boxes, ZSCHEMA)
+    # The world box alone covers 7200 x 3600 cells at the preferred grid, so the grid is coarsened.
+    assert zones.grid_resolution(zdf) < zones.CELLS_PER_DEGREE
+    df = spark.createDataFrame(pts, "id int, latitude double, longitude double")
+    got = sorted((r.id, r.box) for r in zones.assign_boxes(df, zdf, broadcast_limit=0).collect())
+    want = sorted((i, z[0]) for i, lat, lon in pts for z in boxes if _inside(lat, lon, z))
+    assert got == want
