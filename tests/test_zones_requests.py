@@ -146,3 +146,8 @@ def test_assign_boxes_without_broadcast_and_with_a_huge_box(spark):
     got = sorted((r.id, r.box) for r in zones.assign_boxes(df, zdf, broadcast_limit=0).collect())
     want = sorted((i, z[0]) for i, lat, lon in pts for z in boxes if _inside(lat, lon, z))
     assert got == want
+
+
+def test_rank_rows_of_an_empty_report(spark):
+    empty = spark.createDataFrame([], "city string, n long")
+    assert rank_rows(empty, [F.desc("n"), F.asc("city")]).collect() == []
