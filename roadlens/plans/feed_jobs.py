@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.cleaning import ALERTS, latest_versions
 from roadlens.operators.validation import valid_alerts
-from roadlens.session import fresh_path
+from roadlens.session import fresh_path, read_parquet_if_present
 from roadlens.sinks.files import append, write_new
 from roadlens.sources import feed
 from roadlens.sources.tables import flatten_alerts, read_table, table_path
@@ -92,10 +92,9 @@ def append_new_versions(spark: SparkSession, incoming: DataFrame, landed_table:
     already appended; a rerun on the same input appends nothing.  Returns the
     rows that were new."""
     existing = spark.read.parquet(landed_table).select("uuid", "pub_millis")
-    try:
-        existing = existing.unionByName(spark.read.parquet(target_table).select("uuid", "pub_millis"))
-    except Exception:
-        pass  # nothing appended yet
+    appended = read_parquet_if_present(spark, target_table)
+    if appended is not None:
+        existing = existing.unionByName(appended.select("uuid", "pub_millis"))
     fresh = fresh_path(spark, "new_versions")
     write_new(not_yet_landed(incoming, existing), fresh)
     kept = spark.read.parquet(fresh)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from roadlens.session import read_parquet_if_present
 
 # Hash buckets of keyed history tables.
 STATE_BUCKETS = 64
@@ -43,10 +44,10 @@ def write_batch_folder(df: DataFrame, table: str, batch_id: int) -> None:
 
 def read_appended(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All batches of an appended table (empty when nothing was written yet)."""
-    try:
-        return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
-    except Exception:
+    stored = read_parquet_if_present(spark, table, schema)
+    if stored is None:
         return spark.createDataFrame([], schema)
+    return stored.select(*schema.fieldNames())
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -13,6 +13,7 @@ from roadlens.operators.validation import valid_alerts
 from roadlens.schemas import ALERT_LANDED_SCHEMA, ALERT_RAW_SCHEMA, JAM_LANDED_SCHEMA
 from roadlens.sources import feed
 from roadlens.sources.tables import flatten_alerts
+from roadlens.session import read_parquet_if_present
 from roadlens.streaming.common import bucket_of, read_appended, write_batch_folder
 
 
@@ -141,9 +142,8 @@ def start_first_seen(requests: DataFrame, seen_table: str, emitted_table: str, c
 
 def read_emitted(spark: SparkSession, emitted_table: str, schema) -> DataFrame:
     """Current emitted requests: for each uuid, those of the latest batch that touched it."""
-    try:
-        log = spark.read.parquet(emitted_table)
-    except Exception:
+    log = read_parquet_if_present(spark, emitted_table)
+    if log is None:
         return spark.createDataFrame([], schema)
     latest = log.groupBy("uuid").agg(F.max("batch_id").alias("batch_id"))
     return log.join(latest, ["uuid", "batch_id"]).select(*schema.fieldNames())

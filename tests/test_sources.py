@@ -90,3 +90,11 @@ def test_every_reference_statement_runs(small_tables):
     assert "clean_alerts" in names and "traffic_reports" in names
     for name in names:
         con.execute(f"SELECT count(*) FROM ({reference_sql(name)})").fetchone()
+
+
+def test_reading_a_table_not_stored_yet(spark, tmp_path):
+    from roadlens.session import read_parquet_if_present
+    from roadlens.streaming.common import read_appended
+
+    assert read_parquet_if_present(spark, str(tmp_path / "absent")) is None
+    assert read_appended(spark, str(tmp_path / "absent"), ALERT_RAW_SCHEMA).count() == 0
