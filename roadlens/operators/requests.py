@@ -1,7 +1,7 @@
 """Key-lookup request logs: hit accounting, repeats, lookups and cache replay.
 
-The log may hold a row twice; every operator first keeps one row per
-``request_id`` (a repeated log row is an identical copy).
+The log may hold a row twice (an identical copy); the operators expect one
+row per request, which ``distinct_requests`` gives.
 """
 
 from __future__ import annotations
