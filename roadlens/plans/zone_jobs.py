@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.columns import first_vertex
 from roadlens.operators import cleaning, reports, zones
-from roadlens.sources.tables import read_flat_alerts, read_table
+from roadlens.sources.tables import read_flat_alerts, read_flat_jams, read_table
 
 _ASSIGNED = ["uuid", "pub_millis", "scraped_at", "zone", "longitude", "latitude", "box"]
 
@@ -42,3 +42,15 @@ def accidents_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = zones.assign_boxes(accidents.select("uuid", "latitude", "longitude"),
                                 read_table(spark, tables_dir, "zones"), box_name="zone")
     return placed.groupBy("zone").agg(F.count(F.lit(1)).alias("n"))
+
+
+def jams_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total length and number of clean jams per box containing the jam's
+    first vertex, to compare boxes rather than the feed's city labels."""
+    clean = cleaning.clean_jams(read_flat_jams(spark, tables_dir))
+    placed = zones.assign_boxes(clean.select("uuid", "length", "latitude", "longitude"),
+                                read_table(spark, tables_dir, "zones"), box_name="zone")
+    return placed.groupBy("zone").agg(
+        F.sum(F.col("length").cast("bigint")).alias("total_length"),
+        F.count(F.lit(1)).alias("n"),
+    )
