@@ -62,3 +62,15 @@ def test_ingest_counts_include_silent_zones(spark):
     got = {r.zone: (r.alerts, r.jams, r.total) for r in
            feed.ingest_counts(spark.createDataFrame(PAYLOADS, SCHEMA), zones).collect()}
     assert got == {"Centro": (2, 2, 4), "Norte": (0, 0, 0), "Sur": (1, 0, 1), "Este": (0, 0, 0), None: (3, 2, 5)}
+
+
+def test_second_load_of_the_same_replies_appends_nothing(spark, small_tables, tmp_path):
+    from roadlens.plans.feed_jobs import append_new_versions
+
+    incoming = feed.parse_feed(spark.read.parquet(f"{small_tables}/feed_payloads.parquet"))[0]
+    landed = f"{small_tables}/alerts_landed.parquet"
+    target = str(tmp_path / "appended")
+    first = append_new_versions(spark, incoming, landed, target).count()
+    assert first > 0 and spark.read.parquet(target).count() == first
+    assert append_new_versions(spark, incoming, landed, target).count() == 0
+    assert spark.read.parquet(target).count() == first

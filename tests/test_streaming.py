@@ -147,3 +147,22 @@ def test_first_seen_stream_resumes_after_restart(spark, small_tables, tmp_path):
     got = jobs.read_emitted(spark, str(tmp_path / "emitted"), out_schema).collect()
     want = first_seen(distinct_requests(spark.read.parquet(src))).collect()
     assert multiset(got) == multiset(want)
+
+
+def test_first_seen_counts_a_request_logged_in_two_batches_once(spark, small_tables, tmp_path):
+    from roadlens.operators.requests import distinct_requests, first_seen
+
+    src = f"{small_tables}/lookup_requests.parquet"
+    table = pq.read_table(src)
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half + 50), incoming / "requests-0.parquet")
+    pq.write_table(table.slice(half - 50), incoming / "requests-1.parquet")  # 100 rows logged again
+    stream = file_stream(spark, str(incoming), "requests-*.parquet", spark.read.parquet(src).schema, 1)
+    run_until_caught_up(jobs.start_first_seen(stream, str(tmp_path / "seen"), str(tmp_path / "emitted"),
+                                              str(tmp_path / "_cp")))
+    schema = spark.read.parquet(src).select("request_id", "uuid", "sent_at").schema
+    got = jobs.read_emitted(spark, str(tmp_path / "emitted"), schema).collect()
+    want = first_seen(distinct_requests(spark.read.parquet(src))).collect()
+    assert multiset(got) == multiset(want)
