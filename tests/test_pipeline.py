@@ -34,3 +34,11 @@ def test_reports_stored_in_order_and_rerun_is_identical(spark, small_tables, tmp
     second = run_pipeline(spark, alerts, jams, root)
     assert second.clean_alerts != first.clean_alerts
     assert multiset(reports_long_form(spark, second).collect()) == once
+
+
+def test_ranked_reports_come_back_in_rank_order(spark, small_tables):
+    from roadlens.plans import report_jobs
+
+    for job in (report_jobs.top_alert_cities, report_jobs.top_streets, report_jobs.top_jam_cities):
+        ranks = [r["rank"] for r in job(spark, small_tables).collect()]
+        assert ranks == list(range(1, len(ranks) + 1)), job.__name__
