@@ -152,6 +152,9 @@ def replay_expiring_cache(df: DataFrame, keys: Sequence[str], ts: str, tie: str,
     expire ``ttl_seconds`` after filling, replayed per ``keys`` group in
     (``ts``, ``tie``) order.  ``tie`` must be unique within a group.  Rows
     where ``active`` is false neither hit nor fill (``_within`` false)."""
+    if ttl_seconds <= 0:
+        # Each fill must lie strictly later than the one before, or the chain would not advance.
+        raise ValueError("ttl_seconds must be positive")
     ttl_us = ttl_seconds * 1_000_000
     prepared = (
         df.withColumn("_ts", F.unix_micros(F.col(ts).cast("timestamp")))

@@ -151,3 +151,9 @@ def test_assign_boxes_without_broadcast_and_with_a_huge_box(spark):
 def test_rank_rows_of_an_empty_report(spark):
     empty = spark.createDataFrame([], "city string, n long")
     assert rank_rows(empty, [F.desc("n"), F.asc("city")]).collect() == []
+
+
+def test_replay_rejects_a_non_positive_ttl(spark):
+    log = rq.distinct_requests(spark.createDataFrame(_made_up_log(5), LOG_SCHEMA))
+    with pytest.raises(ValueError):
+        rq.expected_hits(log, ttl_seconds=0)
