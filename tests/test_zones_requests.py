@@ -154,6 +154,6 @@ def test_rank_rows_of_an_empty_report(spark):
 
 
 def test_replay_rejects_a_non_positive_ttl(spark):
-    log = rq.distinct_requests(spark.createDataFrame(_made_up_log(5), LOG_SCHEMA))
+    log = rq.distinct_requests(spark.createDataFrame(_made_up_log(), LOG_SCHEMA))
     with pytest.raises(ValueError):
         rq.expected_hits(log, ttl_seconds=0)
