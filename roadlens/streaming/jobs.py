@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,15 +22,20 @@ def start_landing(payloads: DataFrame, alerts_table: str, jams_table: str, check
                   available_now: bool = True) -> StreamingQuery:
     """Lands a stream of feed replies into the alert and jam tables.
 
-    Each micro-batch is parsed once per array and stored under its batch id,
-    so a batch replayed after a failure replaces its own output: every reply
-    contributes exactly once across stops and restarts.
+    Each micro-batch is parsed once (kept, memory then disk, for both
+    tables) and stored under its batch id, so a batch replayed after a
+    failure replaces its own output: every reply contributes exactly once
+    across stops and restarts.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        alerts, jams = feed.parse_feed(batch)
-        write_batch_folder(alerts, alerts_table, batch_id)
-        write_batch_folder(jams, jams_table, batch_id)
+        parsed = feed.parse_payloads(batch).select("zone", "scraped_at", "usable", "doc")
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch_folder(feed.alert_rows(parsed), alerts_table, batch_id)
+            write_batch_folder(feed.jam_rows(parsed), jams_table, batch_id)
+        finally:
+            parsed.unpersist()
 
     writer = payloads.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
