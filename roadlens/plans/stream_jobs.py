@@ -26,7 +26,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
 def stream_land_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed replies landed continuously; returns the landed alert rows."""
     root = fresh_path(spark, "stream_landing")
-    run_until_caught_up(jobs.start_landing(
+    run_until_caught_up(*jobs.start_landing(
         table_stream(spark, tables_dir, "feed_payloads"),
         f"{root}/alerts", f"{root}/jams", f"{root}/_checkpoint",
     ))
@@ -40,7 +40,9 @@ def stream_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_until_caught_up(jobs.start_zone_counts(
         table_stream(spark, tables_dir, "feed_payloads"), f"{root}/counts", f"{root}/_checkpoint",
     ))
-    per_zone = spark.read.parquet(f"{root}/counts")
+    per_zone = jobs.read_zone_counts(spark, f"{root}/counts")
+    if per_zone is None:
+        per_zone = spark.createDataFrame([], "zone string, alerts bigint, jams bigint")
     return feed.zone_totals(per_zone, read_table(spark, tables_dir, "zones"))
 
 

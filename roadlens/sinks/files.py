@@ -1,4 +1,4 @@
-"""File sinks: new tables, replaced reports and appends."""
+"""File sinks: new tables, appends and CSV with exact round trips."""
 
 from __future__ import annotations
 
@@ -10,11 +10,6 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet", **options: str) ->
     df.write.mode("errorifexists").format(fmt).options(**options).save(path)
 
 
-def replace(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
-    """Stores a table, replacing the output of a previous run."""
-    df.write.mode("overwrite").format(fmt).options(**options).save(path)
-
-
 def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
            **options: str) -> bool:
     """Appends a batch with no key check; an empty batch writes nothing.

@@ -1,10 +1,13 @@
 """Building blocks shared by the streaming jobs.
 
-Sinks written from ``foreachBatch`` are made idempotent per batch, so the
-exactly-once guarantee of the checkpointed source carries over to them:
-each batch writes to its own ``batch_id=<n>`` folder, which a replayed batch
-overwrites.  Keyed history is additionally partitioned by a hash bucket of
-the key, so a batch reads back only the buckets it touches.
+Landing uses Spark's file sink, whose metadata log makes it exactly-once.
+Sinks written from ``foreachBatch`` put each micro-batch in its own
+``batch_id=<n>`` folder and only ever add files, never delete them; a batch
+replayed after a failure can add the same rows again, so every reader of
+such a table is insensitive to repeated identical rows (it keeps the newest
+version per key, takes distinct rows or the latest snapshot).  Keyed history
+is additionally partitioned by a hash bucket of the key, so a batch reads
+back only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -34,12 +37,24 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.Stru
     return reader.parquet(folder)
 
 
-def write_batch_folder(df: DataFrame, table: str, batch_id: int) -> None:
-    """Stores one micro-batch under ``batch_id=<n>``; a replay overwrites it.
-    An empty batch writes nothing."""
+def write_batch_folder(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Adds one micro-batch's rows under ``batch_id=<n>`` (a replay may add
+    them again).  An empty batch writes nothing."""
     if df.isEmpty():
         return
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table}/batch_id={batch_id}")
+
+
+def read_latest_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows of the newest ``batch_id`` folder of a snapshot table, each once."""
+    stored = read_parquet_if_present(spark, table)
+    if stored is None:
+        return None
+    newest = stored.agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(newest, "batch_id").drop("batch_id").distinct()
 
 
 def read_appended(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -50,9 +65,10 @@ def read_appended(spark: SparkSession, table: str, schema: T.StructType) -> Data
     return stored.select(*schema.fieldNames())
 
 
-def run_until_caught_up(query: StreamingQuery) -> None:
-    """Waits for an ``availableNow`` query to finish and re-raises its failure."""
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise err
+def run_until_caught_up(*queries: StreamingQuery) -> None:
+    """Waits for ``availableNow`` queries to finish and re-raises a failure."""
+    for query in queries:
+        query.awaitTermination()
+        err = query.exception()
+        if err is not None:
+            raise err

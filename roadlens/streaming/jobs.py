@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,31 +14,29 @@ from roadlens.schemas import ALERT_LANDED_SCHEMA, ALERT_RAW_SCHEMA, JAM_LANDED_S
 from roadlens.sources import feed
 from roadlens.sources.tables import flatten_alerts
 from roadlens.session import read_parquet_if_present
-from roadlens.streaming.common import bucket_of, read_appended, write_batch_folder
+from roadlens.streaming.common import bucket_of, read_appended, read_latest_snapshot, write_batch_folder
 
 
 def start_landing(payloads: DataFrame, alerts_table: str, jams_table: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Lands a stream of feed replies into the alert and jam tables.
 
-    Each micro-batch is parsed once (kept, memory then disk, for both
-    tables) and stored under its batch id, so a batch replayed after a
-    failure replaces its own output: every reply contributes exactly once
-    across stops and restarts.
+    Two queries over the same source, one per table, each writing with
+    Spark's file sink: its metadata log commits every micro-batch exactly
+    once, so every reply contributes once across stops and restarts, and
+    readers of the table folder see only committed files.
     """
+    alerts, jams = feed.parse_feed(payloads)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        parsed = feed.parse_payloads(batch).select("zone", "scraped_at", "usable", "doc")
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch_folder(feed.alert_rows(parsed), alerts_table, batch_id)
-            write_batch_folder(feed.jam_rows(parsed), jams_table, batch_id)
-        finally:
-            parsed.unpersist()
+    def start(rows: DataFrame, table: str, name: str) -> StreamingQuery:
+        writer = (
+            rows.writeStream.format("parquet").outputMode("append")
+            .option("path", table).option("checkpointLocation", f"{checkpoint}/{name}")
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        return writer.start()
 
-    writer = payloads.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start(alerts, alerts_table, "alerts"), start(jams, jams_table, "jams")
 
 
 def read_landed_alerts(spark: SparkSession, alerts_table: str) -> DataFrame:
@@ -54,15 +51,17 @@ def start_zone_counts(payloads: DataFrame, counts_table: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Running per-box sums of received alert and jam elements.
 
-    The sums live in the query's state store; after each micro-batch the
-    complete per-box table replaces the stored one.
+    The sums live in the query's state store; each micro-batch adds the
+    complete per-box table as a new snapshot (``read_zone_counts`` takes the
+    newest).
     """
     counts = feed.payload_counts(payloads).groupBy("zone").agg(
         F.sum("alerts").alias("alerts"), F.sum("jams").alias("jams"),
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_table)
+        # Each micro-batch adds a complete snapshot; readers take the newest.
+        write_batch_folder(batch, counts_table, batch_id)
 
     writer = (
         counts.writeStream.outputMode("complete").foreachBatch(store)
@@ -115,8 +114,8 @@ def start_first_seen(requests: DataFrame, seen_table: str, emitted_table: str, c
                      ttl_seconds: int = 5000, available_now: bool = True) -> StreamingQuery:
     """Emits a key when first seen and suppresses its repeats for ``ttl_seconds``.
 
-    Both tables are append-only, one folder per micro-batch, so a replayed
-    batch overwrites exactly its own output.  Each batch stores its requests
+    Both tables are append-only, one folder per micro-batch; a replayed
+    batch can only add identical rows, which readers take once.  Each batch stores its requests
     (by uuid hash bucket), then recomputes the emitted requests of the uuids
     it touched from all their stored requests, and appends that set tagged
     with its batch id.  A uuid's current emitted set is the one of the latest
@@ -129,7 +128,7 @@ def start_first_seen(requests: DataFrame, seen_table: str, emitted_table: str, c
         rows = batch.where(F.col("uuid").isNotNull()).select(*_SEEN_COLUMNS).withColumn("bucket", bucket_of("uuid"))
         if rows.isEmpty():
             return
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{seen_table}/batch_id={batch_id}")
+        write_batch_folder(rows, seen_table, batch_id, partition_by=["bucket"])
         touched = rows.select("uuid", "bucket").distinct()
         # One row per touched bucket reaches the driver, at most STATE_BUCKETS.
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
@@ -139,7 +138,7 @@ def start_first_seen(requests: DataFrame, seen_table: str, emitted_table: str, c
             .select(*_SEEN_COLUMNS).distinct()
         )
         emitted = first_seen(history, ttl_seconds)
-        emitted.write.mode("overwrite").parquet(f"{emitted_table}/batch_id={batch_id}")
+        write_batch_folder(emitted, emitted_table, batch_id)
 
     writer = requests.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -152,4 +151,9 @@ def read_emitted(spark: SparkSession, emitted_table: str, schema) -> DataFrame:
     if log is None:
         return spark.createDataFrame([], schema)
     latest = log.groupBy("uuid").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, ["uuid", "batch_id"]).select(*schema.fieldNames())
+    return log.join(latest, ["uuid", "batch_id"]).select(*schema.fieldNames()).distinct()
+
+
+def read_zone_counts(spark: SparkSession, counts_table: str) -> DataFrame | None:
+    """Per-box sums of the newest snapshot (None before the first batch)."""
+    return read_latest_snapshot(spark, counts_table)

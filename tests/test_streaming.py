@@ -36,7 +36,7 @@ def test_landing_survives_restart(spark, small_tables, tmp_path):
 
     def run_once():
         stream = file_stream(spark, str(incoming), "feed_payloads-*.parquet", schema, max_files_per_trigger=1)
-        run_until_caught_up(jobs.start_landing(stream, str(out / "alerts"), str(out / "jams"), str(out / "_cp")))
+        run_until_caught_up(*jobs.start_landing(stream, str(out / "alerts"), str(out / "jams"), str(out / "_cp")))
 
     for p in parts[:2]:
         os.link(p, incoming / os.path.basename(p))
@@ -95,7 +95,7 @@ def test_zone_counts_count_each_reply_once_across_restarts(spark, small_tables,
     run_once()
     run_once()
     zones = spark.read.parquet(f"{small_tables}/zones.parquet")
-    got = feed.zone_totals(spark.read.parquet(counts), zones).collect()
+    got = feed.zone_totals(jobs.read_zone_counts(spark, counts), zones).collect()
     want = feed.ingest_counts(spark.read.parquet(src), zones).collect()
     assert multiset(got) == multiset(want)
 
@@ -166,3 +166,72 @@ def test_first_seen_counts_a_request_logged_in_two_batches_once(spark, small_tab
     got = jobs.read_emitted(spark, str(tmp_path / "emitted"), schema).collect()
     want = first_seen(distinct_requests(spark.read.parquet(src))).collect()
     assert multiset(got) == multiset(want)
+
+
+def _forget_last_commit(checkpoint) -> None:
+    """Makes the next start re-run the last micro-batch, as after a crash
+    between writing its output and committing it."""
+    commits = sorted((checkpoint / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last = commits[-1]
+    last.unlink()
+    checksum = last.with_name(f".{last.name}.crc")
+    if checksum.exists():
+        checksum.unlink()
+
+
+def test_replayed_batches_change_no_stream_result(spark, small_tables, tmp_path):
+    from roadlens.operators.cleaning import latest_alerts
+    from roadlens.operators.requests import distinct_requests, first_seen
+    from roadlens.sources.tables import flatten_alerts
+
+    def staged(name, parts):
+        src = f"{small_tables}/{name}.parquet"
+        folder = tmp_path / f"in_{name}"
+        folder.mkdir()
+        _split_table(src, str(folder), name, parts)
+        return src, folder
+
+    src, folder = staged("alerts_landed", 2)
+    cp = tmp_path / "cp_state"
+    for _ in range(2):
+        stream = file_stream(spark, str(folder), "alerts_landed-*.parquet", spark.read.parquet(src).schema, 1)
+        run_until_caught_up(jobs.start_current_state(stream, str(tmp_path / "changes"), str(cp)))
+        _forget_last_commit(cp)
+    got = jobs.read_current_state(spark, str(tmp_path / "changes")).collect()
+    assert multiset(got) == multiset(latest_alerts(flatten_alerts(spark.read.parquet(src))).collect())
+
+    src, folder = staged("lookup_requests", 2)
+    cp = tmp_path / "cp_seen"
+    for _ in range(2):
+        stream = file_stream(spark, str(folder), "lookup_requests-*.parquet", spark.read.parquet(src).schema, 1)
+        run_until_caught_up(jobs.start_first_seen(stream, str(tmp_path / "seen"), str(tmp_path / "emitted"), str(cp)))
+        _forget_last_commit(cp)
+    schema = spark.read.parquet(src).select("request_id", "uuid", "sent_at").schema
+    got = jobs.read_emitted(spark, str(tmp_path / "emitted"), schema).collect()
+    assert multiset(got) == multiset(first_seen(distinct_requests(spark.read.parquet(src))).collect())
+
+    src, folder = staged("feed_payloads", 2)
+    cp = tmp_path / "cp_counts"
+    for _ in range(2):
+        stream = file_stream(spark, str(folder), "feed_payloads-*.parquet", spark.read.parquet(src).schema, 1)
+        run_until_caught_up(jobs.start_zone_counts(stream, str(tmp_path / "counts"), str(cp)))
+        _forget_last_commit(cp)
+    zones = spark.read.parquet(f"{small_tables}/zones.parquet")
+    got = feed.zone_totals(jobs.read_zone_counts(spark, str(tmp_path / "counts")), zones).collect()
+    assert multiset(got) == multiset(feed.ingest_counts(spark.read.parquet(src), zones).collect())
+
+
+def test_replayed_landing_batches_land_once(spark, small_tables, tmp_path):
+    src = f"{small_tables}/feed_payloads.parquet"
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    _split_table(src, str(folder), "feed_payloads", 2)
+    out, cp = tmp_path / "out", tmp_path / "cp"
+    for _ in range(2):
+        stream = file_stream(spark, str(folder), "feed_payloads-*.parquet", spark.read.parquet(src).schema, 1)
+        run_until_caught_up(*jobs.start_landing(stream, str(out / "alerts"), str(out / "jams"), str(cp)))
+        _forget_last_commit(cp / "alerts")
+        _forget_last_commit(cp / "jams")
+    want_alerts, want_jams = feed.parse_feed(spark.read.parquet(src))
+    assert multiset(jobs.read_landed_alerts(spark, str(out / "alerts")).collect()) == multiset(want_alerts.collect())
+    assert multiset(jobs.read_landed_jams(spark, str(out / "jams")).collect()) == multiset(want_jams.collect())
