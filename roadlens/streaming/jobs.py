@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlens.operators.cleaning import ALERTS, latest_versions
+from roadlens.operators.cleaning import ALERTS, JAMS, latest_versions
 from roadlens.operators.dedup import newest_as_max
 from roadlens.operators.requests import first_seen
-from roadlens.operators.validation import valid_alerts
-from roadlens.schemas import ALERT_LANDED_SCHEMA, ALERT_RAW_SCHEMA, JAM_LANDED_SCHEMA
+from roadlens.operators.validation import valid_alerts, valid_jams
+from roadlens.schemas import ALERT_LANDED_SCHEMA, ALERT_RAW_SCHEMA, JAM_LANDED_SCHEMA, JAM_RAW_SCHEMA
 from roadlens.sources import feed
-from roadlens.sources.tables import flatten_alerts
+from roadlens.sources.tables import flatten_alerts, flatten_jams
 from roadlens.session import read_parquet_if_present
 from roadlens.streaming.common import bucket_of, read_appended, read_latest_snapshot, write_batch_folder
 
@@ -71,9 +71,19 @@ def start_zone_counts(payloads: DataFrame, counts_table: str, checkpoint: str,
     return writer.start()
 
 
-def start_current_state(landed_alerts: DataFrame, changelog_table: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Keeps the newest valid version of each alert uuid as landed rows stream in.
+# Per kind of landed event: flattening, validation, version order and the
+# numeric and text tie-breakers of that order.
+_STATE_KINDS = {
+    "alerts": (flatten_alerts, valid_alerts, ALERTS, ALERT_RAW_SCHEMA,
+               ("longitude", "latitude"), ("country", "city", "street", "type", "subtype")),
+    "jams": (flatten_jams, valid_jams, JAMS, JAM_RAW_SCHEMA,
+             ("severity", "length", "speed", "longitude", "latitude"), ("country", "city", "street", "type")),
+}
+
+
+def start_current_state(landed: DataFrame, changelog_table: str, checkpoint: str,
+                        available_now: bool = True, kind: str = "alerts") -> StreamingQuery:
+    """Keeps the newest valid version of each uuid as landed rows stream in.
 
     The best version per uuid is a streaming maximum held in the query's
     state store (one row per uuid), so each micro-batch costs work in
@@ -81,14 +91,13 @@ def start_current_state(landed_alerts: DataFrame, changelog_table: str, checkpoi
     the uuids whose best version changed to a change log, under its batch id;
     the current state is the newest version per uuid in that log.  Rows may
     arrive in any order: a late row replaces the stored version only if it
-    comes first in the version order.
+    comes first in the version order.  ``kind`` is 'alerts' or 'jams'.
     """
-    valid = valid_alerts(flatten_alerts(landed_alerts))
-    order = newest_as_max(numeric=("longitude", "latitude"),
-                          text=("country", "city", "street", "type", "subtype"),
-                          tie_breakers=ALERTS.version_ties)
+    flatten, validate, spec, schema, numeric, text = _STATE_KINDS[kind]
+    valid = validate(flatten(landed))
+    order = newest_as_max(numeric=numeric, text=text, tie_breakers=spec.version_ties)
     best = valid.groupBy("uuid").agg(
-        F.max(F.struct(order.alias("key"), F.struct(*ALERT_RAW_SCHEMA.fieldNames()).alias("row"))).alias("best")
+        F.max(F.struct(order.alias("key"), F.struct(*schema.fieldNames()).alias("row"))).alias("best")
     )
 
     def record(changes: DataFrame, batch_id: int) -> None:
@@ -102,9 +111,10 @@ def start_current_state(landed_alerts: DataFrame, changelog_table: str, checkpoi
     return writer.start()
 
 
-def read_current_state(spark: SparkSession, changelog_table: str) -> DataFrame:
+def read_current_state(spark: SparkSession, changelog_table: str, kind: str = "alerts") -> DataFrame:
     """Current state: the newest version of each uuid among the logged changes."""
-    return latest_versions(read_appended(spark, changelog_table, ALERT_RAW_SCHEMA), ALERTS)
+    _, _, spec, schema, _, _ = _STATE_KINDS[kind]
+    return latest_versions(read_appended(spark, changelog_table, schema), spec)
 
 
 _SEEN_COLUMNS = ["request_id", "uuid", "sent_at"]

@@ -235,3 +235,17 @@ def test_replayed_landing_batches_land_once(spark, small_tables, tmp_path):
     want_alerts, want_jams = feed.parse_feed(spark.read.parquet(src))
     assert multiset(jobs.read_landed_alerts(spark, str(out / "alerts")).collect()) == multiset(want_alerts.collect())
     assert multiset(jobs.read_landed_jams(spark, str(out / "jams")).collect()) == multiset(want_jams.collect())
+
+
+def test_current_jam_state_stream(spark, small_tables, tmp_path):
+    from roadlens.operators.cleaning import latest_jams
+    from roadlens.sources.tables import flatten_jams
+
+    src = f"{small_tables}/jams_landed.parquet"
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    _split_table(src, str(folder), "jams_landed", 3)
+    stream = file_stream(spark, str(folder), "jams_landed-*.parquet", spark.read.parquet(src).schema, 1)
+    run_until_caught_up(jobs.start_current_state(stream, str(tmp_path / "changes"), str(tmp_path / "cp"), kind="jams"))
+    got = jobs.read_current_state(spark, str(tmp_path / "changes"), kind="jams").collect()
+    assert multiset(got) == multiset(latest_jams(flatten_jams(spark.read.parquet(src))).collect())
