@@ -74,3 +74,17 @@ def test_second_load_of_the_same_replies_appends_nothing(spark, small_tables, tm
     assert first > 0 and spark.read.parquet(target).count() == first
     assert append_new_versions(spark, incoming, landed, target).count() == 0
     assert spark.read.parquet(target).count() == first
+
+
+def test_landing_reports_skipped_replies_and_writes_nothing_when_empty(spark, tmp_path):
+    from roadlens.plans.feed_jobs import land_payloads
+
+    payloads = spark.createDataFrame(PAYLOADS, SCHEMA)
+    report = land_payloads(payloads, str(tmp_path / "alerts"), str(tmp_path / "jams"))
+    # Replies 3 (429), 4 (truncated), 5 (no status) and 6 (a JSON array) are skipped.
+    assert (report.payloads, report.skipped) == (7, 4)
+    assert report.alerts_written and report.jams_written
+    assert spark.read.parquet(str(tmp_path / "alerts")).count() == 3
+    empty = land_payloads(payloads.where("payload_id = 3"), str(tmp_path / "a2"), str(tmp_path / "j2"))
+    assert (empty.alerts_written, empty.jams_written) == (False, False)
+    assert not (tmp_path / "a2").exists()
