@@ -27,3 +27,19 @@ def test_newest_version_is_limited_before_the_shuffle(spark, small_tables):
 def test_landed_scan_prunes_columns(spark, small_tables):
     plan = _plan(read_flat_alerts(spark, small_tables).select("uuid"))
     assert "ReadSchema: struct<uuid:string>" in plan
+
+
+def test_box_assignment_is_an_equi_join_on_the_cell(spark, small_tables):
+    from roadlens.plans import zone_jobs
+
+    plan = _plan(zone_jobs.assign_alert_zones(spark, small_tables))
+    assert "BroadcastHashJoin" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_request_jobs_have_no_pairwise_joins(spark, small_tables):
+    from roadlens.plans import request_jobs
+
+    for job in (request_jobs.lookup_events, request_jobs.flag_known_keys, request_jobs.flag_repeat_requests):
+        plan = _plan(job(spark, small_tables))
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, job.__name__
