@@ -25,14 +25,14 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank",
 
     The result is ordered by ``name`` inside and across partitions.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges, which keeps them in order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     # monotonically_increasing_id() = partition index << 33 | position in partition.
     # Checkpointing pins the range bounds and row placement, so the per-partition
     # counts and the positions come from the same materialised partitions.
     placed = checkpointed(
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("__row_id", F.monotonically_increasing_id())
     )
     part = F.shiftright("__row_id", 33)
