@@ -19,6 +19,7 @@ def _jams(spark, rows):
 
 
 def test_golden_alert_row(spark):
+    # A known-good clean row: its derived columns must come out exactly, without tolerance.
     raw = _alerts(spark, [(
         "3d3999e9-3fb9-4b5a-be85-1b792ffd1c64", "CI", "La Cisterna", "Las Gaviotas", "ACCIDENT",
         "ACCIDENT_MAJOR", -70.669085, -33.536796, 1745133786000, "2025-04-20T07:31:44.267582",
@@ -34,6 +35,7 @@ def test_golden_alert_row(spark):
 
 
 def test_golden_jam_row(spark):
+    # A known-good clean jam row, checked the same way.
     raw = _jams(spark, [(
         "1199116774", 5, "CI", 7786, 7.7444444444444445, "Pudahuel", "Ruta 68", "LARGE",
         -70.895333, -33.455734, 1745164806944, "2025-04-20T17:51:59.458118",

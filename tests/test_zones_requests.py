@@ -12,6 +12,7 @@ from roadlens.operators import zones
 from roadlens.operators.ranking import rank_rows
 from pyspark.sql import functions as F
 
+# Made-up collection boxes for the test.
 ZONES = [
     ("Centro", -33.40, -33.50, -70.70, -70.60),
     ("Este", -33.40, -33.50, -70.60, -70.50),     # shares an edge with Centro
