@@ -124,11 +124,12 @@ def start_first_seen(requests: DataFrame, seen_table: str, emitted_table: str, c
                      ttl_seconds: int = 5000, available_now: bool = True) -> StreamingQuery:
     """Emits a key when first seen and suppresses its repeats for ``ttl_seconds``.
 
-    Both tables are append-only, one folder per micro-batch; a replayed
-    batch can only add identical rows, which readers take once.  Each batch stores its requests
-    (by uuid hash bucket), then recomputes the emitted requests of the uuids
-    it touched from all their stored requests, and appends that set tagged
-    with its batch id.  A uuid's current emitted set is the one of the latest
+    Both tables are append-only; a replayed batch can only add identical
+    rows, which readers take once.  Each batch stores its requests under
+    ``bucket=<b>/batch_id=<n>`` (uuid hash bucket first, so it later lists
+    only the buckets it touches), then recomputes the emitted requests of
+    the uuids it touched from all their stored requests, and appends that
+    set tagged with its batch id.  A uuid's current emitted set is the one of the latest
     batch that touched it, so requests arriving late or out of order still
     give the same final result.  A request logged twice counts once.
     """
@@ -138,12 +139,17 @@ def start_first_seen(requests: DataFrame, seen_table: str, emitted_table: str, c
         rows = batch.where(F.col("uuid").isNotNull()).select(*_SEEN_COLUMNS).withColumn("bucket", bucket_of("uuid"))
         if rows.isEmpty():
             return
-        write_batch_folder(rows, seen_table, batch_id, partition_by=["bucket"])
+        # Bucket first, then batch: a batch lists only the bucket folders it touches.
+        (
+            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append")
+            .partitionBy("bucket", "batch_id").parquet(seen_table)
+        )
         touched = rows.select("uuid", "bucket").distinct()
         # One row per touched bucket reaches the driver, at most STATE_BUCKETS.
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         history = (
-            spark.read.parquet(seen_table).where(F.col("bucket").isin(buckets))
+            spark.read.option("basePath", seen_table)
+            .parquet(*[f"{seen_table}/bucket={b}" for b in buckets])
             .join(touched.select("uuid"), "uuid", "left_semi")
             .select(*_SEEN_COLUMNS).distinct()
         )
