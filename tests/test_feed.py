@@ -88,3 +88,19 @@ def test_landing_reports_skipped_replies_and_writes_nothing_when_empty(spark, tm
     empty = land_payloads(payloads.where("payload_id = 3"), str(tmp_path / "a2"), str(tmp_path / "j2"))
     assert (empty.alerts_written, empty.jams_written) == (False, False)
     assert not (tmp_path / "a2").exists()
+
+
+def test_applying_the_same_batch_twice_gives_the_same_state(spark, odd_tables):
+    from roadlens.operators.cleaning import latest_alerts
+    from roadlens.plans.feed_jobs import merge_incident_state
+    from roadlens.sources.tables import flatten_alerts
+
+    from .helpers import multiset
+
+    state = latest_alerts(flatten_alerts(spark.read.parquet(f"{odd_tables}/alerts_landed.parquet")))
+    incoming = flatten_alerts(feed.parse_feed(spark.read.parquet(f"{odd_tables}/feed_payloads.parquet"))[0])
+    once = merge_incident_state(state, incoming).cache()
+    twice = merge_incident_state(once, incoming)
+    assert multiset(twice.collect()) == multiset(once.collect())
+    assert once.groupBy("uuid").count().where("count > 1").count() == 0
+    once.unpersist()
