@@ -74,3 +74,18 @@ def incident_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     number of sightings, of boxes that returned it and of published versions."""
     flat = flatten_alerts(read_table(spark, tables_dir, "alerts_landed"), "zone")
     return profile.incident_lifetimes(validation.valid_alerts(flat), parse_scrape_time("scraped_at"))
+
+
+def reliability_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How trustworthy each kind of report is: per lowercased alert type among
+    validated sightings, the sightings, those carrying a reliability score,
+    and the mean, lowest and highest score."""
+    flat = flatten_alerts(read_table(spark, tables_dir, "alerts_landed"), "reliability")
+    valid = validation.valid_alerts(flat).withColumn("type_key", F.lower("type"))
+    return valid.groupBy("type_key").agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.count("reliability").alias("rated"),
+        F.avg("reliability").alias("mean_reliability"),
+        F.min("reliability").alias("min_reliability"),
+        F.max("reliability").alias("max_reliability"),
+    )
