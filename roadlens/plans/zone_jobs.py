@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.functions.columns import first_vertex
+from roadlens.functions.columns import first_vertex, hour_block, parse_scrape_time
 from roadlens.operators import cleaning, reports, zones
-from roadlens.sources.tables import read_flat_alerts, read_flat_jams, read_table
+from roadlens.operators.validation import valid_jams
+from roadlens.sources.tables import flatten_jams, read_flat_alerts, read_flat_jams, read_table
 
 _ASSIGNED = ["uuid", "pub_millis", "scraped_at", "zone", "longitude", "latitude", "box"]
 
@@ -54,3 +55,24 @@ def jams_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("length").cast("bigint")).alias("total_length"),
         F.count(F.lit(1)).alias("n"),
     )
+
+
+# Hours per block of the jam delay report, as in the jam cleaning.
+JAM_HOURS_PER_BLOCK = 6
+
+
+def jam_delay_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much delay jams cause per collection box and six-hour block: among
+    validated jam sightings with a known delay (-1 means unknown) and a
+    well-formed scrape time, the sightings, total and mean delay in seconds."""
+    flat = flatten_jams(read_table(spark, tables_dir, "jams_landed"), "delay_s", "zone")
+    known = (
+        valid_jams(flat).where(F.col("delay_s") >= 0)
+        .withColumn("_ts", parse_scrape_time("scraped_at")).where(F.col("_ts").isNotNull())
+        .withColumn("hour_block", hour_block("_ts", JAM_HOURS_PER_BLOCK))
+    )
+    return known.groupBy("zone", "hour_block").agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.sum(F.col("delay_s").cast("bigint")).alias("total_delay_s"),
+        F.avg("delay_s").alias("mean_delay_s"),
+    )

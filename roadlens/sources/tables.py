@@ -29,13 +29,14 @@ def flatten_alerts(landed: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def flatten_jams(landed: DataFrame) -> DataFrame:
-    """The twelve flat jam fields; a jam is located at its first polyline vertex."""
+def flatten_jams(landed: DataFrame, *extra: str) -> DataFrame:
+    """The twelve flat jam fields, then ``extra`` columns; a jam is located at
+    its first polyline vertex."""
     v = first_vertex("line")
     return landed.select(
         "uuid", "severity", "country", "length", "speed", "city", "street", "type",
         v["x"].alias("longitude"), v["y"].alias("latitude"),
-        "pub_millis", "scraped_at",
+        "pub_millis", "scraped_at", *extra,
     )
 
 
