@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -176,13 +176,18 @@ class Encoder:
         if len(self.known) > KEPT_WORDS:
             self.known = {}
         known = self.known
-        new = [w for w in set().union(*texts) if w not in known]
+        words = list(chain.from_iterable(texts))
+        coded = list(map(known.get, words))
+        missing = [k for k, ids in enumerate(coded) if ids is None]
+        new = list({words[k] for k in missing})
         known.update(zip(new, self.replay.encode([w.encode() for w in new]), strict=True))
-        out = [b"".join(map(known.__getitem__, words)) for words in texts]
+        for k in missing:
+            coded[k] = known[words[k]]
         for w in new:
             if len(w) > KEPT_WORD_LENGTH:
                 del known[w]
-        return out
+        parts = iter(coded)
+        return [b"".join(islice(parts, len(ws))) for ws in texts]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         out: list[bytes] = []
@@ -234,7 +239,8 @@ def token_ids(text: Column, ranks) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array(_encoder(ranks).encode(texts.to_pylist()), pa.binary())
 
-    return encode(text)
+    # so marked, the optimizer doesn't copy it into every expression that uses the ids
+    return encode.asNondeterministic()(text)
 
 
 def decoded_bytes(ids: Column, ranks) -> Column:
