@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import byte_bpe, host_quality, toxicity
+from roadlens.llm import byte_bpe, host_quality, mixing, near_duplicates, secret_scan, top_matches, toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -41,3 +41,30 @@ def host_quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document, hosts being the sources."""
     return host_quality.judge(table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms and all spans."""
+    found = secret_scan.find_secrets(table(spark, tables_dir, "documents"))
+    known = F.filter("secret_spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    counts = [F.size(F.filter("secret_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind, *_ in secret_scan.KINDS]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(known), 256).alias("base_sha256"),
+                        secret_scan.span_list(F.col("secret_spans")).alias("spans"))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 per cent of their shingles."""
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), least_percent=85)
+
+
+def best_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return top_matches.top_matches(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in mixed order, small sources up to four times."""
+    documents = table(spark, tables_dir, "documents").select(
+        "doc_id", "source", mixing.estimated_tokens(F.col("text")).alias("n_tokens"))
+    return mixing.mix_sources(documents, "source", tokens=F.col("n_tokens"))
