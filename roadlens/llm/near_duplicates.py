@@ -164,7 +164,7 @@ def _linked(least_percent: int):
 
 def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     least_percent: int = 80, width: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) of every document.
+    """(doc_id, n_shingles, component_id, kept, n_rows) of every document.
 
     Two documents are linked if their sets have ``least_percent`` per cent of
     their union in common.  A component is named by its smallest id, whose
@@ -178,10 +178,10 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     # copies, and the texts of an id that has several, hang on to their class
     copies = sketched.where("n > 0").join(classes.withColumnRenamed("id", "head"), ["n", "sign", "sketch"]).where("id != head")
     components = connected_components(edges.union(copies.select("id", "head")))
-    out = sketched.groupBy("id").agg(F.max("n").alias("n_shingles")).join(
+    out = sketched.groupBy("id").agg(F.max("n").alias("n_shingles"), F.count("*").alias("n_rows")).join(
         components.withColumnRenamed("node", "id"), "id", "left")
     component = F.coalesce("component", "id")
-    return out.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    return out.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"), "n_rows")
 
 
 def _links_between_classes(rows: DataFrame, classes: DataFrame, least_percent: int, width: int) -> DataFrame:
