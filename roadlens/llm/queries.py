@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import byte_bpe, host_quality, mixing, near_duplicates, secret_scan, top_matches, toxicity
+from roadlens.llm import repeated_text as repeated_text_removal
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -68,3 +69,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = table(spark, tables_dir, "documents").select(
         "doc_id", "source", mixing.estimated_tokens(F.col("text")).alias("n_tokens"))
     return mixing.mix_sources(documents, "source", tokens=F.col("n_tokens"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier ones."""
+    return repeated_text_removal.remove_repeats(table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
