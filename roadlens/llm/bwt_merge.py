@@ -44,14 +44,15 @@ def merged_intervals(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray,
         start += len(text)
     places, before = np.concatenate(orders), np.concatenate(symbols)
     shard = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(t) for t in shards])
-    current, interval = np.arange(len(places)), np.zeros(len(places), np.int64)
-    owner = shard
+    current, interval, owner = np.arange(len(places), dtype=np.int32), np.zeros(len(places), np.int32), shard
+    new = np.zeros(len(places), bool)
     for _ in range(depth):
         symbol = before[current]
         filed = np.argsort(symbol, kind="stable")
         symbol, interval, owner = symbol[filed], interval[filed], owner[filed]
-        interval = np.cumsum(np.append(0, (np.diff(symbol) != 0) | (np.diff(interval) != 0)))
+        np.not_equal(interval[1:], interval[:-1], out=new[1:])
+        new[1:] |= symbol[1:] != symbol[:-1]
+        interval = np.cumsum(new, dtype=np.int32)
         # entries of one shard keep their order, so they take its ranks in turn
-        current = np.empty_like(current)
-        current[np.argsort(owner, kind="stable")] = np.arange(len(current))
+        current[np.argsort(owner, kind="stable")] = np.arange(len(current), dtype=np.int32)
     return places[current], interval

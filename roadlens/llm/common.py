@@ -1,7 +1,11 @@
-"""Tables that an operator stores on the way, in the folder all executors share."""
+"""What several operators need: stored tables, and the groups of a sorted partition."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadlens.session import fresh_path
@@ -16,3 +20,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each key, from batches sorted by the keys."""
+    rest = None
+    for batch in batches:
+        part = pa.Table.from_batches([batch])
+        part = part if rest is None else pa.concat_tables([rest, part])
+        if not len(part):
+            continue
+        columns = [part.column(k).to_numpy() for k in keys]
+        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        start = 0
+        for cut in cuts.tolist():
+            yield part.slice(start, cut - start)
+            start = cut
+        rest = part.slice(start)
+    if rest is not None and len(rest):
+        yield rest

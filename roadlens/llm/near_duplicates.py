@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import stored
+from roadlens.llm.common import grouped, stored
 from roadlens.llm.components import connected_components
 from roadlens.llm.shingles import shingle_set
 
@@ -69,25 +69,6 @@ def _incidence(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The rows of each key, from batches sorted by the keys."""
-    rest = None
-    for batch in batches:
-        part = pa.Table.from_batches([batch])
-        part = part if rest is None else pa.concat_tables([rest, part])
-        if not len(part):
-            continue
-        columns = [part.column(k).to_numpy() for k in keys]
-        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-        start = 0
-        for cut in cuts.tolist():
-            yield part.slice(start, cut - start)
-            start = cut
-        rest = part.slice(start)
-    if rest is not None and len(rest):
-        yield rest
-
-
 def _sides(group: pa.Table) -> np.ndarray:
     """Which pairs of a group belong to it: with two blocks, those across them."""
     first, second = group.column("first")[0].as_py(), group.column("second")[0].as_py()
@@ -98,7 +79,7 @@ def _sides(group: pa.Table) -> np.ndarray:
 def _hopeful(least: float):
     """Texts of a list that have a partner there whose estimated similarity may reach ``least``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["value", "first", "second"]):
+        for group in grouped(batches, ["value", "first", "second"]):
             if len(group) < 2:
                 continue
             sizes = group.column("n").to_numpy().astype(float)
@@ -137,7 +118,7 @@ def _may_reach(group: pa.Table, least: float, wanted: np.ndarray) -> np.ndarray:
 def _linked(least_percent: int):
     """Links of each block, confirmed on full sets; only a spanning forest is returned."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["value", "first", "second"]):
+        for group in grouped(batches, ["value", "first", "second"]):
             if len(group) < 2:
                 continue
             sets = [np.frombuffer(s, "<u8") for s in group.column("members").to_pylist()]

@@ -31,16 +31,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.bwt_merge import END, merged_intervals
-from roadlens.llm.common import stored
+from roadlens.llm.common import grouped, stored
 from roadlens.llm.shingles import mixed
 
 LENGTH = 50
-SEED = 16
+SEED = 20
 #: Bytes of text handled at once, and the most that one group of seeds stands for on average.
 CHUNK = 1 << 20
 GROUP = 1 << 24
 #: Bytes of surroundings merged at once, and of one shard.
-MERGE, SHARD = 1 << 21, 1 << 17
+MERGE, SHARD = 1 << 18, 1 << 16
 
 
 
@@ -138,8 +138,7 @@ def _find_seeds(groups: int):
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Covers equal surroundings, and passes on (group 0) one of each where a seed has several."""
-    from roadlens.llm.near_duplicates import _groups
-    for table in _groups(batches, ["group"]):
+    for table in grouped(batches, ["group"]):
         found = _unpacked(table.combine_chunks().to_batches()[0])
         found = found[np.lexsort((found["id"], found["around"], found["hash"]))]
         seed = np.append(True, found["hash"][1:] != found["hash"][:-1])
@@ -172,9 +171,8 @@ PER_TEXT = "id long, code long, starts array<long>, ns array<long>, hashes array
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Covered strings among surroundings that arrive ordered by seed."""
-    from roadlens.llm.near_duplicates import _groups
     held, size = [], 0
-    for group in _groups(batches, ["hash"]):
+    for group in grouped(batches, ["hash"]):
         held.append(group)
         size += sum(map(len, group.column("bytes").to_pylist()))
         if size >= MERGE:
@@ -225,13 +223,15 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for row in batch.to_pylist():
                 raw = row["text"].encode()
-                size = len(row["starts"])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["hashes"], pa.int64()), pa.array([row["id"]] * size, pa.int64()), pa.array([row["code"]] * size, pa.int64()),
-                     pa.array(row["starts"], pa.int64()), pa.array([raw[a:a + n + LENGTH - 1] for a, n in zip(row["starts"], row["ns"], strict=True)], pa.binary())],
-                    ["hash", "id", "code", "start", "bytes"])
+                found += [(h, row["id"], row["code"], a, raw[a:a + n + LENGTH - 1])
+                          for h, a, n in zip(row["hashes"], row["starts"], row["ns"], strict=True)]
+            columns = zip(*found, strict=True) if found else [[]] * 5
+            kinds = [pa.int64()] * 4 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                             ["hash", "id", "code", "start", "bytes"])
 
     around = coded.join(asked, ["id", "code"]).mapInArrow(surroundings, "hash long, id long, code long, start long, bytes binary")
     compared = around.repartition("hash").sortWithinPartitions("hash").mapInArrow(_compare, PACKED)

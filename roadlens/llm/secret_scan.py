@@ -32,8 +32,10 @@ RANDOM = "random"
 FALSE_SHARE = 0.05
 #: Least lengths of the classes within which finds are controlled.
 LENGTH_CLASSES = (20, 32, 48)
-#: How far from random, as a share, a structured token is at least.
+#: How far from random a structured token is at least: as a share for turns and
+#: correlation, and for each character in the chi-squared sum.
 STRUCTURE = 0.5
+UNEVENNESS = 1.0
 P_STEPS = 1000
 
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -81,7 +83,7 @@ def structured_chance(token: Column) -> Column:
         codes, k, n = case["codes"], case["k"].cast("double"), F.size(case["codes"]).cast("double")
         squares = F.aggregate(F.sequence(F.lit(0), case["k"] - 1), F.lit(0.0), lambda s, c: s + F.pow(
             F.size(F.filter(codes, lambda x: x == c)).cast("double"), 2.0))
-        extra = STRUCTURE * n
+        extra = UNEVENNESS * n
         uniform = _normal((squares * k / n - n - (k - 1) - extra) / F.sqrt(2 * (k - 1) + 4 * extra))
         middle = (k - 1) / 2
         steps = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1), lambda a, b: F.struct(
@@ -95,7 +97,7 @@ def structured_chance(token: Column) -> Column:
     case = _once(F.struct(plain.alias("plain"), alphabet.alias("alphabet")), lambda c: F.struct(
         F.transform(F.filter(F.split(c["plain"], ""), lambda x: x != ""), lambda x: F.call_function("instr", c["alphabet"], x) - 1).alias("codes"),
         F.length(c["alphabet"]).alias("k")))
-    return F.when(F.length(bare) >= LENGTH_CLASSES[0], _once(case, tests)).otherwise(F.lit(1.0))
+    return F.when((F.length(bare) >= LENGTH_CLASSES[0]) & ~bare.rlike("^[0-9]+$"), _once(case, tests)).otherwise(F.lit(1.0))
 
 
 def _length_class(size: Column) -> Column:
