@@ -101,10 +101,15 @@ def render_scrape_time(ts: str | Column, offset: str = COLLECTOR_UTC_OFFSET) ->
     return F.concat(whole, F.lit("."), F.rpad(frac, 3, "0"), F.lit(offset))
 
 
+# Epoch milliseconds of the first and last moment that four year digits can tell.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def epoch_millis_to_iso(ms: str | Column) -> Column:
     """UTC time of epoch milliseconds as ISO text with six fraction digits,
-    or none on a whole second; NULL for NULL or 0."""
+    or none on a whole second; NULL for NULL, 0 and times outside the years 1 to 9999."""
     ms = col(ms)
+    ms = F.when(ms.between(FIRST_MILLIS, LAST_MILLIS), ms)
     ts = F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     whole, frac = _iso_parts(ts)
     text = F.when(F.pmod(ms, F.lit(1000)) == 0, whole).otherwise(F.concat(whole, F.lit("."), F.rpad(frac, 6, "0")))

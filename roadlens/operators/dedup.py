@@ -46,7 +46,7 @@ def newest_as_max(numeric: Sequence[str], text: Sequence[str], tie_breakers: Seq
     fields = [F.col("pub_millis").alias("k0"), F.col("scraped_at").alias("k1")]
     for i, c in enumerate(tie_breakers, start=2):
         if c in numeric:
-            key = -F.col(c)
+            key = -(F.col(c) + F.lit(0).cast("bigint"))  # the smallest int has no negative int
         elif c in text:
             key = descending_text(c)
         else:

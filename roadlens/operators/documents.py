@@ -74,7 +74,7 @@ def bad_records(docs: DataFrame, sources: dict[str, str]) -> DataFrame:
     problems = F.array_compact(F.array(*[
         F.when(F.col(f"_raw.`{raw}`").isNotNull() & F.col(typed).isNull(), F.lit(f"{raw}_unparsable"))
         for typed, raw in sources.items()
-    ]))
+    ], F.when((F.col("pub_millis") != 0) & F.col("published_at").isNull(), F.lit("pubMillis_out_of_range"))))
     return (
         docs.withColumn("problems", problems).where(F.size("problems") > 0)
         .select("file_name", "line_no", "problems")

@@ -90,6 +90,11 @@ def _escape(text: str) -> str:
     return "".join(f"\\{c}" if not c.isalnum() else c for c in text)
 
 
+def _wall_micros(name: str) -> Column:
+    """Microseconds of a zone-less time, read as UTC so that clock changes of the session's zone don't count."""
+    return F.unix_micros(F.concat(F.col(name).cast("string"), F.lit("Z")).cast("timestamp"))
+
+
 def incident_lifetimes(valid_with_zone: DataFrame, scraped_ts: Column) -> DataFrame:
     """Per uuid of validated sightings: first and last well-formed scrape time,
     seconds between them, sightings, distinct boxes and distinct versions.
@@ -106,7 +111,7 @@ def incident_lifetimes(valid_with_zone: DataFrame, scraped_ts: Column) -> DataFr
         F.count_distinct("pub_millis").alias("versions"),
     ).withColumn(
         "lifetime_s",
-        (F.unix_micros(F.col("last_seen").cast("timestamp")) - F.unix_micros(F.col("first_seen").cast("timestamp")))
+        (_wall_micros("last_seen") - _wall_micros("first_seen"))
         / F.lit(1_000_000.0),
     )
 

@@ -14,9 +14,9 @@ from roadlens.operators.expiry import HOT_GROUP_ROWS, replay_expiring_cache
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per request: a log row written twice is an identical copy, so a
-    plain distinct (hash aggregation on the whole row) removes it."""
-    return log.distinct()
+    """One row per request: a log row written twice is an identical copy, so one
+    of each id stays, and columns that a job doesn't use are never shuffled."""
+    return log.dropDuplicates(["request_id"])
 
 
 def _pct(hits, total):

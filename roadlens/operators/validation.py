@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import (
-    missing_text, valid_latitude, valid_longitude, well_formed_scrape_time,
+    missing_text, parse_scrape_time, valid_latitude, valid_longitude,
 )
 
 ALERT_REQUIRED_TEXT = ["uuid", "country", "city", "street", "type", "subtype"]
@@ -67,7 +67,7 @@ def jam_rules() -> list[tuple[str, Column]]:
 def unparsable_time_rule() -> tuple[str, Column]:
     return (
         "scraped_at_unparsable",
-        F.col("scraped_at").isNotNull() & ~well_formed_scrape_time("scraped_at"),
+        F.col("scraped_at").isNotNull() & parse_scrape_time("scraped_at").isNull(),
     )
 
 

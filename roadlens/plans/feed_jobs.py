@@ -9,11 +9,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators.batches import union_batches
 from roadlens.operators.cleaning import ALERTS, latest_versions
 from roadlens.operators.validation import valid_alerts
 from roadlens.session import fresh_path, read_parquet_if_present
 from roadlens.sinks.files import append, write_new
 from roadlens.sources import feed
+from roadlens.sources.exports import raw_alerts_from_exports
 from roadlens.sources.tables import flatten_alerts, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -133,3 +135,16 @@ def upsert_incident_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = merge_incident_state(spark.read.parquet(f"{state_path}/v0"), incoming)
     write_new(merged, f"{state_path}/v1")
     return spark.read.parquet(f"{state_path}/v1")
+
+
+def combine_alert_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed, newly received and exported alerts in one table, whatever fields each batch has."""
+    replies = feed.parse_payloads(read_table(spark, tables_dir, "feed_payloads"))
+    batches = {
+        "landed": flatten_alerts(read_table(spark, tables_dir, "alerts_landed"), "reliability", "zone"),
+        "feed": flatten_alerts(feed.alert_rows(replies, thumbs_up=True), "reliability", "thumbs_up", "zone"),
+        "export": raw_alerts_from_exports(read_table(spark, tables_dir, "export_lines")),
+    }
+    combined = union_batches(*[batch.withColumn("source", F.lit(name)) for name, batch in batches.items()])
+    return combined.select("source", "uuid", "country", "city", "street", "type", "subtype", "longitude", "latitude",
+                           "pub_millis", "reliability", "thumbs_up", "zone", "scraped_at")

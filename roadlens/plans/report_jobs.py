@@ -107,7 +107,8 @@ def run_pipeline(spark: SparkSession, flat_alerts: DataFrame, flat_jams: DataFra
 
 def reports_long_form(spark: SparkSession, output: PipelineOutput) -> DataFrame:
     """The stored reports as one table, one row per report row."""
-    return spark.read.parquet(output.reports).select(*_LONG_FORM)
+    schema = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in _LONG_FORM)  # without events there are no files
+    return spark.read.schema(schema).parquet(output.reports).select(*_LONG_FORM)
 
 
 def traffic_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,13 @@ from roadlens.streaming.common import file_stream, run_until_caught_up
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    schema: T.StructType = spark.read.parquet(table_path(tables_dir, name)).schema
-    return file_stream(spark, tables_dir, f"{name}.parquet", schema, max_files_per_trigger)
+    """A table as a stream of its files, whether it is one file or a folder of files."""
+    path = table_path(tables_dir, name)
+    table = spark.read.parquet(path)
+    schema: T.StructType = table.schema
+    if [f.rsplit("/", 1)[-1] for f in table.inputFiles()] == [f"{name}.parquet"]:
+        return file_stream(spark, tables_dir, f"{name}.parquet", schema, max_files_per_trigger)
+    return file_stream(spark, path, "*", schema, max_files_per_trigger)
 
 
 def stream_land_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +60,15 @@ def stream_latest_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_current_state(spark, f"{root}/changes")
 
 
+def stream_latest_jams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current-state table of jams kept up to date from streamed landed rows."""
+    root = fresh_path(spark, "stream_current_jams")
+    run_until_caught_up(jobs.start_current_state(
+        table_stream(spark, tables_dir, "jams_landed"), f"{root}/changes", f"{root}/_checkpoint", kind="jams",
+    ))
+    return jobs.read_current_state(spark, f"{root}/changes", kind="jams")
+
+
 def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests emitted by the first-seen filter with a 5,000 s suppression window."""
     root = fresh_path(spark, "stream_first_seen")

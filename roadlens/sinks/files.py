@@ -41,7 +41,8 @@ def write_csv_new(df: DataFrame, path: str, header: bool) -> None:
 
 # Marker for NULL on read.  Unquoted empty fields become it, so they read as
 # NULL while a quoted empty field ("") reads as the empty string.
-_READ_NULL = "\u0000"
+# Longer than one character, so that no value of one stray character equals it.
+_READ_NULL = "\u0000null\u0000"
 
 
 def read_csv(spark, path: str, schema, header: bool) -> DataFrame:
@@ -54,6 +55,7 @@ def read_csv(spark, path: str, schema, header: bool) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
+        .option("lineSep", "\n")  # else it is guessed from the first record
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")

@@ -25,6 +25,8 @@ def _raw_reader(spark: SparkSession, schema, quoted: bool):
         .option("quote", quote)
         .option("escape", quote)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", str(quoted).lower())  # a quoted field may hold line breaks
+        .option("lineSep", "\n")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )

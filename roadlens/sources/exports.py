@@ -16,9 +16,6 @@ from roadlens.functions.columns import parse_double, parse_int, parse_long
 ALERT_EXPORT_PREFIX = "alerts_export_"
 JAM_EXPORT_PREFIX = "jams_export_"
 
-# Widest record the readers split; later fields are ignored.
-MAX_FIELDS = 16
-_FIELD_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 BOM = "\ufeff"
 
@@ -35,18 +32,18 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parsed_fields(line: Column) -> Column:
-    """CSV fields of one line as a struct of text columns ``f0`` .. ``f15``.
+def parsed_fields(line: Column, width: int) -> Column:
+    """The first ``width`` CSV fields of one line as a struct of text columns ``f0``, ``f1``, ...
 
     Select it into its own column before reading fields, so the parse runs
     once per line instead of once per field.
     """
-    return F.from_csv(line, _FIELD_SCHEMA, _CSV_OPTIONS)
+    return F.from_csv(line, ", ".join(f"f{i} string" for i in range(width)), _CSV_OPTIONS)
 
 
-def field_array(parsed: Column) -> Column:
+def field_array(parsed: Column, width: int) -> Column:
     """The parsed fields as an array of text; an empty field becomes NULL."""
-    return F.array(*[F.nullif(parsed[f"f{i}"], F.lit("")) for i in range(MAX_FIELDS)])
+    return F.array(*[F.nullif(parsed[f"f{i}"], F.lit("")) for i in range(width)])
 
 
 def header_names(header: Column) -> Column:
@@ -55,7 +52,7 @@ def header_names(header: Column) -> Column:
     return F.split(text, ",", -1)
 
 
-def _split(lines: DataFrame, prefix: str, file_columns: dict[str, Column] | None = None) -> DataFrame:
+def _split(lines: DataFrame, prefix: str, width: int, file_columns: dict[str, Column] | None = None) -> DataFrame:
     """Data lines with their fields parsed once, as the array column ``_fields``.
 
     ``file_columns`` are computed once per file from its header (column
@@ -74,7 +71,7 @@ def _split(lines: DataFrame, prefix: str, file_columns: dict[str, Column] | None
     else:
         per_file = per_file.select("file_name", "header_no")
     records = files.join(per_file, "file_name").where(F.col("line_no") > F.col("header_no"))
-    fields = field_array(parsed_fields(F.col("line")))
+    fields = field_array(parsed_fields(F.col("line"), width), width)
     return records.select(
         "file_name", "line_no", *extra,
         F.inline(F.array(F.struct(fields.alias("_fields")))),
@@ -83,7 +80,7 @@ def _split(lines: DataFrame, prefix: str, file_columns: dict[str, Column] | None
 
 def positional_records(lines: DataFrame, prefix: str, columns: list[str]) -> DataFrame:
     """Records of the matching files, fields taken by position as ``columns`` (text)."""
-    return _split(lines, prefix).select(*[F.get("_fields", i).alias(c) for i, c in enumerate(columns)])
+    return _split(lines, prefix, len(columns)).select(*[F.get("_fields", i).alias(c) for i, c in enumerate(columns)])
 
 
 def named_records(lines: DataFrame, prefix: str, names: list[str]) -> DataFrame:
@@ -94,7 +91,9 @@ def named_records(lines: DataFrame, prefix: str, names: list[str]) -> DataFrame:
     """
     hdr = header_names(F.col("header"))
     positions = {f"_pos{i}": (F.array_position(hdr, n) - 1).cast("int") for i, n in enumerate(names)}
-    split = _split(lines, prefix, positions)
+    # one number: how far to the right the widest header has any of the names
+    last = headers(export_files(lines, prefix)).agg(F.max(F.greatest(*positions.values(), F.lit(0)))).first()[0]
+    split = _split(lines, prefix, (last or 0) + 1, positions)
     return split.select(
         "file_name", "line_no",
         *[F.get("_fields", F.col(f"_pos{i}")).alias(n) for i, n in enumerate(names)],

@@ -62,7 +62,11 @@ def as_point(v: Column) -> Column:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Adds ``doc`` (parsed body) and ``usable`` (status 200 and a JSON object body)."""
+    """Adds ``doc`` (parsed body) and ``usable`` (status 200 and a JSON object body).
+
+    Where an object names a key twice, the last value counts.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json("body")
     # A body that parses and whose first non-blank character is '{' is an object.
     usable = (
@@ -85,14 +89,15 @@ def _elements(parsed: DataFrame, name: str) -> DataFrame:
     )
 
 
-def alert_rows(parsed: DataFrame) -> DataFrame:
-    """One landed alert row per element of ``alerts`` in a usable reply."""
+def alert_rows(parsed: DataFrame, thumbs_up: bool = False) -> DataFrame:
+    """One landed alert row per element of ``alerts`` in a usable reply, with its thumbs up on demand."""
     e = F.col("e")
     return _elements(parsed, "alerts").select(
         *[as_string(field(e, c)).alias(c) for c in ("uuid", "country", "city", "street", "type", "subtype")],
         as_point(field(e, "location")).alias("location"),
         as_long(field(e, "pubMillis")).alias("pub_millis"),
         as_int(field(e, "reliability")).alias("reliability"),
+        *[as_int(field(e, "nThumbsUp")).alias("thumbs_up")] * thumbs_up,
         "zone", "scraped_at",
     )
 
