@@ -6,11 +6,13 @@ it; otherwise it fills the entry.  A hit does not refresh the entry, so the
 fills are the chain ``f0 = first request``, ``f(k+1) = next(f(k))``, where
 ``next(i)`` is the first request at or after ``t(i) + TTL``.
 
-Two exact ways compute it:
+Requests that take no part (failed ones, those without a key) are set aside
+first, so however many there are, they never meet in one task.  Two exact
+ways compute the rest:
 
 * groups of ordinary size are hash-partitioned, sorted and replayed in one
   streaming pass per partition (``mapInPandas``, state carried across Arrow
-  batches);
+  batches), which jumps from one fill to the next by binary search;
 * groups above ``hot_group_rows`` requests (a key holding a large share of
   all requests) are never sent to one task.  ``next`` comes from an as-of
   lookup over range-partitioned requests, and chain membership from pointer
@@ -34,30 +36,45 @@ from roadlens.session import checkpointed
 HOT_GROUP_ROWS = 1_000_000
 
 
+def _starts_group(pdf: pd.DataFrame, keys: Sequence[str], previous: pd.DataFrame | None) -> np.ndarray:
+    """Whether each row's keys differ from those of the row before it (``previous``: that of the first row)."""
+    rows = pdf[list(keys)] if previous is None else pd.concat([previous, pdf[list(keys)]])
+    starts = np.zeros(len(rows), dtype=bool)
+    for k in keys:
+        value, missing = rows[k].to_numpy(), rows[k].isna().to_numpy()
+        starts[1:] |= (value[1:] != value[:-1]) & ~(missing[1:] & missing[:-1])
+    if previous is not None:
+        return starts[1:]
+    starts[0] = True
+    return starts
+
+
 def _replay_partition(keys: Sequence[str], ttl_us: int):
     """Sequential replay of one sorted partition, streaming over its Arrow batches."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        last_fill = None
+        previous = None
+        expires = 0  # when the entry of the group at hand runs out
         for pdf in batches:
-            n = len(pdf)
-            key_rows = list(zip(*[pdf[k].tolist() for k in keys])) if n else []
+            if pdf.empty:
+                continue
             ts = pdf["_ts"].to_numpy(dtype=np.int64)
-            active = pdf["_active"].to_numpy(dtype=bool)
-            within = np.zeros(n, dtype=bool)
-            for i in range(n):
-                if not active[i]:
-                    continue
-                key = key_rows[i]
-                if key != current:
-                    current, last_fill = key, None
-                if last_fill is not None and ts[i] - last_fill < ttl_us:
-                    within[i] = True
-                else:
-                    last_fill = ts[i]
-            out = pdf.drop(columns=["_ts", "_active"])
-            out["_within"] = within
+            heads = np.flatnonzero(_starts_group(pdf, keys, previous)).tolist()
+            fills = np.zeros(len(pdf), dtype=bool)
+            if not heads or heads[0] > 0:  # the first rows go on with the group of the last batch
+                heads.insert(0, 0)
+                at = int(ts[: heads[1] if len(heads) > 1 else len(ts)].searchsorted(expires))
+            else:
+                at = 0
+            for start, end in zip(heads, [*heads[1:], len(ts)]):
+                at = max(at, start)
+                while at < end:
+                    fills[at] = True
+                    expires = int(ts[at]) + ttl_us
+                    at = end if ts[end - 1] < expires else at + int(ts[at:end].searchsorted(expires))
+            previous = pdf[list(keys)].tail(1)
+            out = pdf.drop(columns="_ts")
+            out["_within"] = ~fills
             yield out
 
     return run
@@ -66,8 +83,7 @@ def _replay_partition(keys: Sequence[str], ttl_us: int):
 def _sequential(prepared: DataFrame, keys: Sequence[str], tie: str, ttl_us: int) -> DataFrame:
     ordered = prepared.repartition(*keys).sortWithinPartitions(*keys, "_ts", tie)
     schema = T.StructType(
-        [f for f in ordered.schema.fields if f.name not in ("_ts", "_active")]
-        + [T.StructField("_within", T.BooleanType(), False)]
+        [f for f in ordered.schema.fields if f.name != "_ts"] + [T.StructField("_within", T.BooleanType(), False)]
     )
     return ordered.mapInPandas(_replay_partition(list(keys), ttl_us), schema)
 
@@ -136,14 +152,10 @@ def _parallel(prepared: DataFrame, keys: Sequence[str], tie: str, ttl_us: int) -
     keys = list(keys)
     partitions = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     base = checkpointed(prepared.withColumn("_id", F.col(tie)))
-    nodes = base.where("_active").select(*keys, "_ts", "_id")
-    fills = _chain_members(nodes, keys, ttl_us, partitions).withColumn("_fill", F.lit(True))
+    fills = _chain_members(base.select(*keys, "_ts", "_id"), keys, ttl_us, partitions).withColumn("_fill", F.lit(True))
     cond = [base[k].eqNullSafe(fills[k]) for k in keys] + [base["_id"] == fills["_id"]]
     joined = base.join(fills, cond, "left").select(base["*"], fills["_fill"])
-    return joined.select(
-        *[c for c in prepared.columns if c not in ("_ts", "_active")],
-        (F.col("_active") & F.col("_fill").isNull()).alias("_within"),
-    )
+    return joined.select(*[c for c in prepared.columns if c != "_ts"], F.col("_fill").isNull().alias("_within"))
 
 
 def replay_expiring_cache(df: DataFrame, keys: Sequence[str], ts: str, tie: str, active: str,
@@ -151,21 +163,21 @@ def replay_expiring_cache(df: DataFrame, keys: Sequence[str], ts: str, tie: str,
     """Adds ``_within``: the row is a hit of an unbounded cache whose entries
     expire ``ttl_seconds`` after filling, replayed per ``keys`` group in
     (``ts``, ``tie``) order.  ``tie`` must be unique within a group.  Rows
-    where ``active`` is false neither hit nor fill (``_within`` false)."""
+    where ``active`` is false or NULL neither hit nor fill (``_within`` false)."""
     if ttl_seconds <= 0:
         # Each fill must lie strictly later than the one before, or the chain would not advance.
         raise ValueError("ttl_seconds must be positive")
     ttl_us = ttl_seconds * 1_000_000
-    prepared = (
-        df.withColumn("_ts", F.unix_micros(F.col(ts).cast("timestamp")))
-        .withColumn("_active", F.coalesce(F.col(active), F.lit(False)))
-    )
-    sizes = prepared.where("_active").groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    takes_part = F.coalesce(F.col(active), F.lit(False))
+    idle = df.where(~takes_part).withColumn("_within", F.lit(False))
+    prepared = df.where(takes_part).withColumn("_ts", F.unix_micros(F.col(ts).cast("timestamp")))
+    sizes = prepared.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > hot_group_rows).select(*keys)
     if hot.isEmpty():
-        return _sequential(prepared, keys, tie, ttl_us)
+        return _sequential(prepared, keys, tie, ttl_us).unionByName(idle)
     # Null-safe semi and anti joins on the group keys split the rows by path.
     cond = [prepared[k].eqNullSafe(hot[k]) for k in keys]
     cold_rows = prepared.join(hot, cond, "left_anti")
     hot_rows = prepared.join(hot, cond, "left_semi")
-    return _sequential(cold_rows, keys, tie, ttl_us).unionByName(_parallel(hot_rows, keys, tie, ttl_us))
+    replayed = _sequential(cold_rows, keys, tie, ttl_us).unionByName(_parallel(hot_rows, keys, tie, ttl_us))
+    return replayed.unionByName(idle)

@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import render_scrape_time, strip_text
@@ -105,21 +104,16 @@ def load_documents(spark: SparkSession, docs: DataFrame, columns: list[str],
                    number_sources: dict[str, str], destination: str, index: str) -> DataFrame:
     """Loads typed documents of ``index`` into ``destination`` (created if
     absent), reports bad records and the loaded count, and returns the stored
-    documents.  The records are parsed once and kept (memory, then disk) for
-    both the bad-record report and the load."""
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed = docs.select(*columns)
-        ensure_destination(spark, destination, typed.schema)
-        bad_path = f"{destination}_rejected"
-        write_new(documents.bad_records(docs, number_sources), bad_path)
-        write_documents(typed, destination, index)
-    finally:
-        docs.unpersist()
-    stored = read_documents(spark, destination, typed.schema, index)
-    log.info("documents in %s: %d; records with unparsable numbers: %d",
-             destination, stored.count(), spark.read.parquet(bad_path).count())
-    return stored
+    documents.  Both counts are taken while the tables are written."""
+    typed = docs.select(*columns)
+    ensure_destination(spark, destination, typed.schema)
+    loaded, rejected = Observation(), Observation()
+    n_rows = F.count(F.lit(1)).alias("n")
+    write_new(documents.bad_records(docs, number_sources).observe(rejected, n_rows), f"{destination}_rejected")
+    write_documents(typed.observe(loaded, n_rows), destination, index)
+    log.info("documents loaded into %s: %d; records with unparsable numbers: %d",
+             destination, loaded.get["n"], rejected.get["n"])
+    return read_documents(spark, destination, typed.schema, index)
 
 
 def load_alert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

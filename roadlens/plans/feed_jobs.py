@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.batches import union_batches
 from roadlens.operators.cleaning import ALERTS, latest_versions
 from roadlens.operators.validation import valid_alerts
-from roadlens.session import fresh_path, read_parquet_if_present
+from roadlens.session import checkpointed, fresh_path, read_parquet_if_present
 from roadlens.sinks.files import append, write_new
 from roadlens.sources import feed
 from roadlens.sources.exports import raw_alerts_from_exports
@@ -33,20 +33,21 @@ def land_payloads(payloads: DataFrame, alerts_table: str, jams_table: str) -> La
     """Appends the alerts and jams of usable replies to the landed tables.
 
     Failed or unparsable replies are skipped and counted; an empty batch
-    writes nothing.  The bodies are parsed once: the parsed replies are kept
-    (memory, then disk) for the count and both appends.
+    writes nothing.  The replies are counted while the alerts are written.
     """
     parsed = feed.parse_payloads(payloads).select("zone", "scraped_at", "usable", "doc")
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("usable")).alias("skipped")).first()
-        report = LandingReport(
-            payloads=int(counts["n"]), skipped=int(counts["skipped"] or 0),
-            alerts_written=append(feed.alert_rows(parsed), alerts_table),
-            jams_written=append(feed.jam_rows(parsed), jams_table),
-        )
-    finally:
-        parsed.unpersist()
+    measures = [F.count(F.lit(1)).alias("n"), F.count_if(~F.col("usable")).alias("skipped")]
+    alerts_written = not feed.alert_rows(parsed).isEmpty()
+    if alerts_written:
+        during_write = Observation()
+        feed.alert_rows(parsed.observe(during_write, *measures)).write.mode("append").parquet(alerts_table)
+        counts = during_write.get
+    else:
+        counts = parsed.agg(*measures).first()
+    report = LandingReport(
+        payloads=counts["n"], skipped=counts["skipped"], alerts_written=alerts_written,
+        jams_written=append(feed.jam_rows(parsed), jams_table),
+    )
     log.info("landed feed replies: %s", report)
     return report
 
@@ -77,31 +78,38 @@ def ingest_counts_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
                               read_table(spark, tables_dir, "zones"))
 
 
-def not_yet_landed(incoming: DataFrame, existing: DataFrame) -> DataFrame:
+# Most versions (some 50 bytes each) that are sent whole to every task.
+BROADCAST_VERSIONS = 1_000_000
+
+
+def not_yet_landed(incoming: DataFrame, existing: DataFrame, broadcast_versions: int = BROADCAST_VERSIONS) -> DataFrame:
     """Incoming rows whose (uuid, pub_millis) version is not stored yet.
 
-    The stored side is reduced to its distinct versions first (map-side
-    partial aggregation), so a hot uuid stored many times costs one row per
-    version in the join.  NULL keys never match, so such rows are kept.
+    Of the stored rows, only those with an incoming version go on, each
+    version once.  Up to ``broadcast_versions`` incoming versions, that is
+    settled where the stored rows are read, without shuffling them.  NULL
+    keys never match, so such rows are kept.
     """
-    versions = existing.select("uuid", "pub_millis").distinct()
-    return incoming.join(versions, ["uuid", "pub_millis"], "left_anti").select(*incoming.columns)
+    version = ["uuid", "pub_millis"]
+    wanted = checkpointed(incoming.select(*version).dropna().distinct())
+    if wanted.count() <= broadcast_versions:
+        wanted = F.broadcast(wanted)
+    landed = existing.select(*version).join(wanted, version, "left_semi").distinct()
+    return incoming.join(landed, version, "left_anti").select(*incoming.columns)
 
 
 def append_new_versions(spark: SparkSession, incoming: DataFrame, landed_table: str,
                         target_table: str) -> DataFrame:
     """Appends to ``target_table`` the incoming rows not in ``landed_table`` nor
-    already appended; a rerun on the same input appends nothing.  Returns the
-    rows that were new."""
+    already appended; a rerun on the same input appends no rows.  Every load
+    has its own partition ``load`` of the target.  Returns the rows that were new."""
     existing = spark.read.parquet(landed_table).select("uuid", "pub_millis")
     appended = read_parquet_if_present(spark, target_table)
     if appended is not None:
         existing = existing.unionByName(appended.select("uuid", "pub_millis"))
-    fresh = fresh_path(spark, "new_versions")
-    write_new(not_yet_landed(incoming, existing), fresh)
-    kept = spark.read.parquet(fresh)
-    append(kept, target_table)
-    return kept
+    load = f"{target_table}/load=run-{uuid.uuid4().hex[:16]}"
+    write_new(not_yet_landed(incoming, existing), load)
+    return spark.read.schema(incoming.schema).parquet(load)
 
 
 def new_alert_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

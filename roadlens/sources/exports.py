@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import parse_double, parse_int, parse_long
+from roadlens.session import checkpointed
 
 ALERT_EXPORT_PREFIX = "alerts_export_"
 JAM_EXPORT_PREFIX = "jams_export_"
+# Most files whose names and header positions (some 100 bytes each) are sent whole to every task.
+BROADCAST_FILES = 500_000
 
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 BOM = "\ufeff"
@@ -52,24 +55,28 @@ def header_names(header: Column) -> Column:
     return F.split(text, ",", -1)
 
 
-def _split(lines: DataFrame, prefix: str, width: int, file_columns: dict[str, Column] | None = None) -> DataFrame:
-    """Data lines with their fields parsed once, as the array column ``_fields``.
+def file_table(files: DataFrame, **from_header: Column) -> DataFrame:
+    """Per file its header's line number and what ``from_header`` takes from the column ``header``.
 
-    ``file_columns`` are computed once per file from its header (column
-    ``header``) and carried to the file's records.  The per-file table has
-    one row per file; adaptive execution broadcasts it when its measured
-    size allows and shuffles otherwise.  The parsed array comes
+    Stored once: its readers need its size, and the lines are not read again for it.
+    """
+    per_file = headers(files)
+    return checkpointed(per_file.select("file_name", "header_no", *[c.alias(n) for n, c in from_header.items()]))
+
+
+def _split(files: DataFrame, per_file: DataFrame, width: int, broadcast_files: int = BROADCAST_FILES) -> DataFrame:
+    """Data lines with their fields parsed once, as the array column ``_fields``,
+    and the other columns of their row in ``per_file``.
+
+    Up to ``broadcast_files`` files, that table goes to every task and the
+    text of the lines is not shuffled.  The parsed array comes
     out of a generator on purpose: filters of later steps (validation)
     cannot be pushed below a generator, so they read the parsed fields
     instead of re-running the CSV parse once per reference.
     """
-    files = export_files(lines, prefix)
-    per_file = headers(files)
-    extra = list(file_columns or {})
-    if file_columns:
-        per_file = per_file.select("file_name", "header_no", *[c.alias(n) for n, c in file_columns.items()])
-    else:
-        per_file = per_file.select("file_name", "header_no")
+    extra = per_file.columns[2:]
+    if per_file.count() <= broadcast_files:
+        per_file = F.broadcast(per_file)
     records = files.join(per_file, "file_name").where(F.col("line_no") > F.col("header_no"))
     fields = field_array(parsed_fields(F.col("line"), width), width)
     return records.select(
@@ -80,7 +87,9 @@ def _split(lines: DataFrame, prefix: str, width: int, file_columns: dict[str, Co
 
 def positional_records(lines: DataFrame, prefix: str, columns: list[str]) -> DataFrame:
     """Records of the matching files, fields taken by position as ``columns`` (text)."""
-    return _split(lines, prefix, len(columns)).select(*[F.get("_fields", i).alias(c) for i, c in enumerate(columns)])
+    files = export_files(lines, prefix)
+    split = _split(files, file_table(files), len(columns))
+    return split.select(*[F.get("_fields", i).alias(c) for i, c in enumerate(columns)])
 
 
 def named_records(lines: DataFrame, prefix: str, names: list[str]) -> DataFrame:
@@ -91,9 +100,11 @@ def named_records(lines: DataFrame, prefix: str, names: list[str]) -> DataFrame:
     """
     hdr = header_names(F.col("header"))
     positions = {f"_pos{i}": (F.array_position(hdr, n) - 1).cast("int") for i, n in enumerate(names)}
+    files = export_files(lines, prefix)
+    per_file = file_table(files, **positions)
     # one number: how far to the right the widest header has any of the names
-    last = headers(export_files(lines, prefix)).agg(F.max(F.greatest(*positions.values(), F.lit(0)))).first()[0]
-    split = _split(lines, prefix, (last or 0) + 1, positions)
+    last = per_file.agg(F.max(F.greatest(*positions, F.lit(0)))).first()[0]
+    split = _split(files, per_file, (last or 0) + 1)
     return split.select(
         "file_name", "line_no",
         *[F.get("_fields", F.col(f"_pos{i}")).alias(n) for i, n in enumerate(names)],

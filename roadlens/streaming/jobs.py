@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -118,56 +118,83 @@ def read_current_state(spark: SparkSession, changelog_table: str, kind: str = "a
 
 
 _SEEN_COLUMNS = ["request_id", "uuid", "sent_at"]
+_DAY_S = 86_400
+
+
+def _day(seconds: Column) -> Column:
+    """Number of the UTC day, whatever the session's time zone."""
+    return F.floor(seconds / _DAY_S).cast("int")
 
 
 def start_first_seen(requests: DataFrame, seen_table: str, emitted_table: str, checkpoint: str,
                      ttl_seconds: int = 5000, available_now: bool = True) -> StreamingQuery:
     """Emits a key when first seen and suppresses its repeats for ``ttl_seconds``.
 
+    A request changes nothing before itself, so a batch recomputes each uuid
+    it touches from the uuid's earliest new request on: the emission that may
+    still suppress that request, then the stored requests since.  Both tables
+    are partitioned by day, and days before that are not read, so requests in
+    order cost the same however long the stream has run; late ones give the
+    same final result and reread the days after them.
+
     Both tables are append-only; a replayed batch can only add identical
-    rows, which readers take once.  Each batch stores its requests under
-    ``bucket=<b>/batch_id=<n>`` (uuid hash bucket first, so it later lists
-    only the buckets it touches), then recomputes the emitted requests of
-    the uuids it touched from all their stored requests, and appends that
-    set tagged with its batch id.  A uuid's current emitted set is the one of the latest
-    batch that touched it, so requests arriving late or out of order still
-    give the same final result.  A request logged twice counts once.
+    rows, which readers take once.  Every emission carries the time ``since``
+    which its batch recomputed the uuid; it stands until a later batch
+    recomputes from that time or before.  A request logged twice counts once.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col("uuid").isNotNull()).select(*_SEEN_COLUMNS).withColumn("bucket", bucket_of("uuid"))
-        if rows.isEmpty():
+        rows = batch.where(F.col("uuid").isNotNull()).select(
+            *_SEEN_COLUMNS, _day(F.unix_seconds("sent_at")).alias("day"), bucket_of("uuid").alias("bucket"),
+            F.lit(batch_id).cast("long").alias("batch_id"))
+        # What suppresses an emission lies less than the suppression time before it, hence twice that time.
+        reach = rows.agg(F.min(_day(F.unix_seconds("sent_at") - 2 * ttl_seconds)).alias("day"),
+                         F.collect_set("bucket").alias("buckets")).first()
+        if not reach["buckets"]:
             return
-        # Bucket first, then batch: a batch lists only the bucket folders it touches.
-        (
-            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append")
-            .partitionBy("bucket", "batch_id").parquet(seen_table)
-        )
-        touched = rows.select("uuid", "bucket").distinct()
-        # One row per touched bucket reaches the driver, at most STATE_BUCKETS.
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        rows.write.mode("append").partitionBy("day", "bucket", "batch_id").parquet(seen_table)
+        touched = rows.groupBy("uuid").agg(F.min("sent_at").alias("since"))
         history = (
-            spark.read.option("basePath", seen_table)
-            .parquet(*[f"{seen_table}/bucket={b}" for b in buckets])
-            .join(touched.select("uuid"), "uuid", "left_semi")
+            spark.read.schema(rows.schema).parquet(seen_table)
+            .where((F.col("day") >= reach["day"]) & F.col("bucket").isin(reach["buckets"]))
+            .join(touched, "uuid").where(F.col("sent_at") >= F.col("since"))
             .select(*_SEEN_COLUMNS).distinct()
         )
-        emitted = first_seen(history, ttl_seconds)
-        write_batch_folder(emitted, emitted_table, batch_id)
+        log = read_parquet_if_present(spark, emitted_table)
+        if log is not None:
+            earlier = _standing(log.where((F.col("day") >= reach["day"]) & (F.col("batch_id") < batch_id)))
+            age = F.unix_micros("since") - F.unix_micros("sent_at")
+            history = history.unionByName(
+                earlier.drop("since").join(touched, "uuid").where((age > 0) & (age < ttl_seconds * 1_000_000))
+                .select(*_SEEN_COLUMNS).distinct())
+        emitted = first_seen(history, ttl_seconds).join(touched, "uuid").where(F.col("sent_at") >= F.col("since"))
+        (
+            emitted.withColumn("day", _day(F.unix_seconds("sent_at"))).write.mode("append")
+            .partitionBy("day").parquet(f"{emitted_table}/batch_id={batch_id}")
+        )
 
     writer = requests.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def _standing(log: DataFrame) -> DataFrame:
+    """Emissions that no later batch recomputed."""
+    later = (
+        Window.partitionBy("uuid").orderBy(F.col("batch_id").cast("long").desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    redone = log.withColumn("_redone_since", F.min("since").over(later))
+    return redone.where(F.col("_redone_since").isNull() | (F.col("sent_at") < F.col("_redone_since"))).drop("_redone_since")
+
+
 def read_emitted(spark: SparkSession, emitted_table: str, schema) -> DataFrame:
-    """Current emitted requests: for each uuid, those of the latest batch that touched it."""
+    """Current emitted requests, each once."""
     log = read_parquet_if_present(spark, emitted_table)
     if log is None:
         return spark.createDataFrame([], schema)
-    latest = log.groupBy("uuid").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, ["uuid", "batch_id"]).select(*schema.fieldNames()).distinct()
+    return _standing(log).select(*schema.fieldNames()).distinct()
 
 
 def read_zone_counts(spark: SparkSession, counts_table: str) -> DataFrame | None:

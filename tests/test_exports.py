@@ -128,3 +128,21 @@ def test_documents_keep_nulls_and_batches(spark, tmp_path):
     again = load_documents(spark, docs, documents.ALERT_DOCUMENT_COLUMNS,
                            documents.ALERT_NUMBER_SOURCES, str(tmp_path / "dest2"), "alerts")
     assert again.count() == 3
+
+
+def test_documents_are_written_in_bounded_batches_but_few_files(spark, tmp_path):
+    from roadlens.sinks.documents import read_documents, write_documents
+
+    rows = spark.range(0, 5200, numPartitions=2).withColumnRenamed("id", "n")
+    for _ in range(2):
+        write_documents(rows, str(tmp_path / "dest"), "numbers")
+    batches = spark.read.json(str(tmp_path / "dest")).groupBy("_batch").count().collect()
+    assert max(b["count"] for b in batches) <= 1000 and sum(b["count"] for b in batches) == 10_400
+    assert len(list((tmp_path / "dest").glob("part-*.json"))) == 4
+    assert read_documents(spark, str(tmp_path / "dest"), rows.schema).distinct().count() == 5200
+
+
+def test_export_lines_are_not_shuffled(spark):
+    plan = raw_alerts_from_exports(spark.createDataFrame(LINES, LINE_SCHEMA))._jdf.queryExecution().toString()
+    physical = plan[plan.index("== Physical Plan =="):]
+    assert "BroadcastHashJoin" in physical and "hashpartitioning" not in physical

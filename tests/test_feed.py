@@ -104,3 +104,14 @@ def test_applying_the_same_batch_twice_gives_the_same_state(spark, odd_tables):
     assert multiset(twice.collect()) == multiset(once.collect())
     assert once.groupBy("uuid").count().where("count > 1").count() == 0
     once.unpersist()
+
+
+def test_versions_are_new_whether_or_not_they_are_broadcast(spark):
+    from roadlens.plans.feed_jobs import not_yet_landed
+
+    schema = "uuid string, pub_millis bigint, city string"
+    incoming = spark.createDataFrame([("a", 1, "x"), ("a", 2, "x"), ("b", 1, "y"), ("b", 1, "y"), (None, 1, "z")], schema)
+    landed = spark.createDataFrame([("a", 1, "x"), ("a", 1, "w"), ("c", 1, "v"), (None, 1, "z")], schema)
+    for limit in (0, 100):
+        got = [tuple(r) for r in not_yet_landed(incoming, landed, limit).collect()]
+        assert sorted(got, key=str) == [("a", 2, "x"), ("b", 1, "y"), ("b", 1, "y"), (None, 1, "z")]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from roadlens.sources import feed
@@ -249,3 +251,24 @@ def test_current_jam_state_stream(spark, small_tables, tmp_path):
     run_until_caught_up(jobs.start_current_state(stream, str(tmp_path / "changes"), str(tmp_path / "cp"), kind="jams"))
     got = jobs.read_current_state(spark, str(tmp_path / "changes"), kind="jams").collect()
     assert multiset(got) == multiset(latest_jams(flatten_jams(spark.read.parquet(src))).collect())
+
+
+def test_first_seen_reads_no_stored_day_before_new_requests(spark, tmp_path):
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    schema = "request_id bigint, uuid string, sent_at timestamp"
+
+    def arrive(name, *requests):
+        rows = [(i, key, datetime(2026, 3, day, hour, tzinfo=timezone.utc)) for i, key, day, hour in requests]
+        columns = dict(zip(["request_id", "uuid", "sent_at"], map(list, zip(*rows))))
+        pq.write_table(pa.table(columns), incoming / f"{name}.parquet")
+        stream = file_stream(spark, str(incoming), "*.parquet", spark.createDataFrame([], schema).schema)
+        run_until_caught_up(jobs.start_first_seen(stream, str(tmp_path / "seen"), str(tmp_path / "emitted"),
+                                                  str(tmp_path / "_cp")))
+
+    arrive("first", (1, "a", 2, 10), (2, "b", 2, 10), (3, "a", 2, 11))
+    for stored in (tmp_path / "seen").rglob("*.parquet"):
+        stored.write_bytes(b"damaged for this test")
+    arrive("second", (4, "a", 4, 10), (5, "a", 4, 11), (6, "a", 4, 12))
+    got = jobs.read_emitted(spark, str(tmp_path / "emitted"), spark.createDataFrame([], schema).schema)
+    assert sorted(r.request_id for r in got.collect()) == [1, 2, 4, 6]

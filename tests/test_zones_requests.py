@@ -158,3 +158,15 @@ def test_replay_rejects_a_non_positive_ttl(spark):
     log = rq.distinct_requests(spark.createDataFrame(_made_up_log(), LOG_SCHEMA))
     with pytest.raises(ValueError):
         rq.expected_hits(log, ttl_seconds=0)
+
+
+def test_replay_goes_on_across_batches_of_rows(spark):
+    log = rq.distinct_requests(spark.createDataFrame(_made_up_log(), LOG_SCHEMA))
+    want = rq.expected_hits(log).collect()
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        assert multiset(rq.expected_hits(log).collect()) == multiset(want)
+    finally:
+        spark.conf.set(setting, before)
