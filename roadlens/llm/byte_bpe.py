@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterable
 from itertools import chain, islice
 
 import numpy as np
@@ -35,11 +36,11 @@ NO_MERGE = 2**31 - 1
 #: Bytes from which on a word is replayed place by place.
 LONG_WORD = 48
 #: Encoded words that a worker keeps; beyond that it starts a new store.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 #: Longest word kept in the store.
 KEPT_WORD_LENGTH = 64
 #: Words handled at once, which bounds the memory that one long text needs.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 100_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -189,7 +190,7 @@ class Encoder:
         parts = iter(coded)
         return [b"".join(islice(parts, len(ws))) for ws in texts]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         out: list[bytes] = []
         held: list[list[str]] = []
         count = 0
@@ -237,7 +238,7 @@ def token_ids(text: Column, ranks) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(_encoder(ranks).encode(texts.to_pylist()), pa.binary())
+        return pa.array(_encoder(ranks).encode(text.as_py() for text in texts), pa.binary())
 
     # so marked, the optimizer doesn't copy it into every expression that uses the ids
     return encode.asNondeterministic()(text)
@@ -249,6 +250,6 @@ def decoded_bytes(ids: Column, ranks) -> Column:
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
         one = _encoder(ranks)
-        return pa.array([one.decode(x) for x in packed.to_pylist()], pa.binary())
+        return pa.array([one.decode(ids.as_py()) for ids in packed], pa.binary())
 
     return decode(ids)
