@@ -6,53 +6,67 @@ import numpy as np
 
 #: Ends every string; no UTF-8 text has this byte.
 END = 0xFF
+#: Bytes that fit into one number for sorting.
+PACK = 7
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Places of a shard in the order of the suffixes that begin there, each up to the end of its string."""
-    rank, width = text.astype(np.int64), 1
+    places = np.arange(len(text))
     last = np.flatnonzero(text == END)
-    left = last[np.searchsorted(last, np.arange(len(text)))] - np.arange(len(text))  # symbols before the end
+    left = last[np.searchsorted(last, places)] - places  # symbols before the end
+    symbols = np.append(text.astype(np.int64) + 1, np.zeros(PACK, np.int64))
+    key, width = np.zeros(len(text), np.int64), PACK
+    for k in range(PACK):
+        key = key << 9 | np.where(left >= k, symbols[k:k + len(text)], 0)
     while True:
+        order = np.argsort(key)
+        rank = np.zeros(len(text), np.int64)
+        rank[order] = np.cumsum(np.append(0, np.diff(key[order]) != 0))
+        if width > left.max(initial=0):
+            return np.argsort(rank * len(text) + places)  # equal suffixes in the order of their places
         beyond = np.zeros(len(text), np.int64)
         inside = np.flatnonzero(left >= width)
         beyond[inside] = rank[inside + width] + 1
-        key = rank * (int(rank.max(initial=0)) + 2) + beyond
-        order = np.argsort(key, kind="stable")
-        rank = np.zeros(len(text), np.int64)
-        rank[order] = np.cumsum(np.append(0, np.diff(key[order]) != 0))
+        key = rank * (len(text) + 2) + beyond
         width *= 2
-        if width > left.max(initial=0):
-            return order
 
 
 def merged_intervals(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleaves the suffixes of all shards by their first ``depth`` symbols.
+    """Interleaves the suffixes of all shards by their first ``depth`` bytes.
 
     Returns the places, in all shards laid end to end, in merged order, and for
     each the number of its interval: suffixes of one interval agree in ``depth``
-    symbols.  Only the shards themselves are sorted.  A round goes through the
+    bytes.  Only the shards themselves are sorted by suffixes.  The transforms
+    hold blocks of a few bytes as their symbols.  A round goes through the
     transforms in the order so far and files each entry under the symbol before
     it, which orders the suffixes by one symbol more; an interval ends where that
     symbol, or the interval that the entry came from, changes.
     """
+    block = max(k for k in range(1, PACK + 1) if depth % k == 0)
     orders, symbols, start = [], [], 0
     for text in shards:
         order = suffix_order(text)
         orders.append(order + start)
-        symbols.append(text[order - 1])  # before the first string stands the last one's end
+        blocks = np.zeros(len(text), np.int64)
+        for k in range(block, 0, -1):
+            blocks = blocks << 8 | text[(order - k) % len(text)]  # before the first string stands the last one
+        symbols.append(blocks)
         start += len(text)
-    places, before = np.concatenate(orders), np.concatenate(symbols)
+    places = np.concatenate(orders)
+    before = np.unique(np.concatenate(symbols), return_inverse=True)[1].astype(np.int64) << 32
     shard = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(t) for t in shards])
-    current, interval, owner = np.arange(len(places), dtype=np.int32), np.zeros(len(places), np.int32), shard
+    turn = np.arange(len(places), dtype=np.int64)
+    current, interval, owner = turn, np.zeros(len(places), np.int32), shard
     new = np.zeros(len(places), bool)
-    for _ in range(depth):
-        symbol = before[current]
-        filed = np.argsort(symbol, kind="stable")
-        symbol, interval, owner = symbol[filed], interval[filed], owner[filed]
+    for _ in range(depth // block):
+        filed = np.sort(before[current] | turn)
+        symbol, filed = filed >> 32, filed & 0xFFFFFFFF
+        interval, owner = interval[filed], owner[filed]
         np.not_equal(interval[1:], interval[:-1], out=new[1:])
         new[1:] |= symbol[1:] != symbol[:-1]
         interval = np.cumsum(new, dtype=np.int32)
         # entries of one shard keep their order, so they take its ranks in turn
-        current[np.argsort(owner, kind="stable")] = np.arange(len(current), dtype=np.int32)
+        current = np.empty(len(places), np.int64)
+        current[np.argsort(owner, kind="stable")] = turn
     return places[current], interval
