@@ -41,7 +41,8 @@ CHUNK = 1 << 20
 GROUP = 1 << 24
 #: Bytes of surroundings merged at once, and of one shard.
 MERGE, SHARD = 1 << 18, 1 << 16
-
+#: Seeds that a task holds before it packs them.
+HELD = 1_000_000
 
 
 def _powers(base: int) -> np.ndarray:
@@ -128,7 +129,7 @@ def _find_seeds(groups: int):
                         part[name] = value
                     held.append(part)
                     size += len(part)
-                if size > 2_000_000:
+                if size > HELD:
                     yield from _packed(np.concatenate(held), groups)
                     held, size = [], 0
         if held:
