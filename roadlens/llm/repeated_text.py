@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,8 @@ CHUNK = 1 << 20
 GROUP = 1 << 24
 #: Bytes of surroundings merged at once, and of one shard.
 MERGE, SHARD = 1 << 18, 1 << 16
+#: Seeds keep 48 bits of their hash: a chance match only brings two more surroundings together.
+HASH_SHIFT = 16
 #: Seeds that a task holds before it packs them.
 HELD = 1_000_000
 
@@ -74,7 +77,7 @@ def seeds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
     n = np.diff(np.append(first, len(at)))
     around = mixed((sums[first + n + LENGTH - 1] - sums[first]) * _INVERSE[first]) ^ (at[first] - first).astype(np.uint64)
-    return grams[at[first]], around, first, n
+    return grams[at[first]] >> np.uint64(HASH_SHIFT), around, first, n
 
 
 def _packed(found: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
@@ -84,23 +87,33 @@ def _packed(found: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
     heads = np.flatnonzero(~same)
     head = heads[np.cumsum(~same) - 1] if len(found) else heads
     covered = found["id"] > found["id"][head]
-    yield from _rows(found[covered], np.full(int(covered.sum()), -1))
-    rest = found[~covered]
+    done, rest = found[covered], found[~covered]
+    yield from _rows(done, -1 - np.abs(done["id"]) % groups)  # by document, as a passage may be in most of them
     yield from _rows(rest, (rest["hash"] % np.uint64(groups)).astype(np.int64))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The lowest bytes of all values, then the next ones: the upper ones are mostly zero and compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _values(planes: bytes, kind: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
 def _rows(found: np.ndarray, group: np.ndarray) -> Iterator[pa.RecordBatch]:
     order = np.argsort(group, kind="stable")
     found, group = found[order], group[order]
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(found)]
     if len(found):
-        parts = [[found[name][a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)] for name in SEEDS.names]
+        parts = [[_planes(found[name][a:b]) for a, b in zip(cuts, cuts[1:], strict=False)] for name in SEEDS.names]
         yield pa.RecordBatch.from_arrays([pa.array(group[cuts[:-1]], pa.int64()), *(pa.array(p, pa.binary()) for p in parts)],
                                          ["group", *SEEDS.names])
 
 
 def _unpacked(batch: pa.RecordBatch) -> np.ndarray:
-    columns = [np.frombuffer(b"".join(batch.column(name).to_pylist()), SEEDS[name]) for name in SEEDS.names]
+    columns = [np.concatenate([np.zeros(0, SEEDS[name]), *(_values(p, SEEDS[name]) for p in batch.column(name).to_pylist())])
+               for name in SEEDS.names]
     out = np.empty(len(columns[0]), SEEDS)
     for name, column in zip(SEEDS.names, columns, strict=True):
         out[name] = column
@@ -115,6 +128,15 @@ def text_code(text: bytes) -> int:
     return xxhash.xxh32_intdigest(text)
 
 
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, code, text) with texts compressed, as they are exchanged twice."""
+    pack = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+        yield pa.record_batch({"id": batch.column("id"), "code": pa.array(map(text_code, texts), pa.int64()),
+                               "text": pa.array(map(pack, texts), pa.binary())})
+
+
 def _find_seeds(groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -138,9 +160,12 @@ def _find_seeds(groups: int):
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Covers equal surroundings, and passes on (group 0) one of each where a seed has several."""
+    """Covers equal surroundings (group -1), and passes on (group 0) one of each where a seed has several."""
     for table in grouped(batches, ["group"]):
         found = _unpacked(table.combine_chunks().to_batches()[0])
+        if table.column("group")[0].as_py() < 0:
+            yield from _rows(found, np.full(len(found), -1))
+            continue
         found = found[np.lexsort((found["id"], found["around"], found["hash"]))]
         seed = np.append(True, found["hash"][1:] != found["hash"][:-1])
         text = seed | np.append(True, found["around"][1:] != found["around"][:-1])
@@ -211,14 +236,9 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     """(doc_id, n_bytes, n_removed, n_spans, spans, kept) of every document; ``kept`` holds the bytes left."""
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = stored(rows.where("id is not null").mapInArrow(_find_seeds(-(-total // GROUP) or 1), PACKED), "repeat_seeds")
-    settled = stored(found.where("group >= 0").repartition("group").sortWithinPartitions("group").mapInArrow(_settle, PACKED), "repeat_seeds")
-
-    @F.arrow_udf("long")
-    def code(texts: pa.Array) -> pa.Array:
-        return pa.array([text_code((t or "").encode()) for t in texts.to_pylist()], pa.int64())
-
-    coded = rows.withColumn("code", code("text"))
+    found = rows.where("id is not null").mapInArrow(_find_seeds(-(-total // GROUP) or 1), PACKED)
+    settled = stored(found.repartition("group").sortWithinPartitions("group").mapInArrow(_settle, PACKED), "repeat_seeds")
+    coded = rows.mapInArrow(_coded, "id long, code long, text binary")
     asked = settled.where("group = 0").mapInArrow(_per_text, PER_TEXT).groupBy("id", "code").agg(
         *(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ns", "hashes")))  # at most the seeds of one text
 
@@ -226,7 +246,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
         for batch in batches:
             found = []
             for row in batch.to_pylist():
-                raw = row["text"].encode()
+                raw = zstandard.decompress(row["text"])
                 found += [(h, row["id"], row["code"], a, raw[a:a + n + LENGTH - 1])
                           for h, a, n in zip(row["hashes"], row["starts"], row["ns"], strict=True)]
             columns = zip(*found, strict=True) if found else [[]] * 5
@@ -236,7 +256,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
 
     around = coded.join(asked, ["id", "code"]).mapInArrow(surroundings, "hash long, id long, code long, start long, bytes binary")
     compared = around.repartition("hash").sortWithinPartitions("hash").mapInArrow(_compare, PACKED)
-    covered = found.where("group = -1").union(settled.where("group = -1")).union(compared).mapInArrow(_per_text, PER_TEXT)
+    covered = settled.where("group = -1").union(compared).mapInArrow(_per_text, PER_TEXT)
     covered = stored(covered.select("id", "code", "starts", "ns"), "repeat_strings").groupBy("id", "code").agg(
         *(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ns")))
 
@@ -244,7 +264,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                raw = (row["text"] or "").encode()
+                raw = zstandard.decompress(row["text"])
                 edge = np.zeros(len(raw) + 1, np.int64)
                 if row["starts"]:
                     starts = np.array(row["starts"])
