@@ -39,13 +39,13 @@ LENGTH = 50
 SEED = 20
 #: Bytes of text handled at once, and the most that one group of seeds stands for on average.
 CHUNK = 1 << 20
-GROUP = 1 << 24
+GROUP = 1 << 23
 #: Bytes of surroundings merged at once, and of one shard.
 MERGE, SHARD = 1 << 18, 1 << 16
 #: Seeds keep 48 bits of their hash: a chance match only brings two more surroundings together.
 HASH_SHIFT = 16
 #: Seeds that a task holds before it packs them.
-HELD = 1_000_000
+HELD = 500_000
 
 
 def _powers(base: int) -> np.ndarray:
@@ -123,7 +123,7 @@ def _unpacked(batch: pa.RecordBatch) -> np.ndarray:
 PACKED = "group long, " + ", ".join(f"`{n}` binary" for n in SEEDS.names)
 
 
-def text_code(text: bytes) -> int:
+def text_code(text: bytes | pa.Buffer) -> int:
     """Tells rows of one id apart."""
     return xxhash.xxh32_intdigest(text)
 
@@ -141,8 +141,8 @@ def _find_seeds(groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for id_, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                raw = (text or "").encode()
+            for id_, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
+                raw = text.as_buffer() or b""  # not a copy of all texts at once
                 whole, code = np.frombuffer(raw, np.uint8), text_code(raw)
                 for at in range(0, len(whole) - LENGTH + 1, CHUNK):
                     hashes, around, first, n = seeds(whole[at:at + CHUNK + LENGTH - 1])
@@ -152,8 +152,8 @@ def _find_seeds(groups: int):
                     held.append(part)
                     size += len(part)
                 if size > HELD:
-                    yield from _packed(np.concatenate(held), groups)
-                    held, size = [], 0
+                    full, held, size = np.concatenate(held), [], 0
+                    yield from _packed(full, groups)
         if held:
             yield from _packed(np.concatenate(held), groups)
     return run
