@@ -1,12 +1,18 @@
 """Secrets in texts: known forms, and tokens that look random.
 
-Known forms are found by patterns.  Any other long token is put through a
-battery of tests for the encoding that it seems to have: chi-squared uniformity
-over the alphabet, runs between the alphabet's halves, and correlation of
-neighbours.  Each test asks how surprising the result would be for a structured
-token, so that a longer token gives stronger evidence; the weakest of the three
-counts.  The Benjamini-Hochberg rule, applied to the tokens of the whole corpus
-by class of length, keeps the share of false finds at ``FALSE_SHARE``.
+Known forms are found by patterns.  Any other long token is asked how surprising
+it would be as a structured one: a path, a name, a number or words of some
+language.  Three traits count together: how common its characters are in
+writing, how often small letters, capitals, digits and marks take turns, and
+whether neighbours repeat earlier ones or follow each other in the alphabet.
+Their chances multiply to that of the token, which is compared with the chance of
+drawing it evenly from the alphabet that it seems to use.  The most surprising part
+decides, so a key is also found behind a path or a name.
+
+A structured token reaches a ratio of r with a chance of at most 1 / r for each
+place where such a part may start.  The Benjamini-Hochberg rule, applied to these
+chances over the tokens of the whole corpus by class of length, keeps the share of
+false finds at ``FALSE_SHARE``.
 
 Everything is DataFrame work in one pass over the texts; after it only spans are
 stored and counted.  Defined results: a null text counts as empty; repeated rows
@@ -15,6 +21,8 @@ are scanned row by row; texts without finds have an empty list.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +40,19 @@ RANDOM = "random"
 FALSE_SHARE = 0.05
 #: Least lengths of the classes within which finds are controlled.
 LENGTH_CLASSES = (20, 32, 48)
-#: How far from random a structured token is at least: as a share for turns and
-#: correlation, and for each character in the chi-squared sum.
-STRUCTURE = 0.5
-UNEVENNESS = 1.0
-P_STEPS = 1000
+#: Chances are kept as negative logarithms in steps of a hundredth, so they are exact to one per cent.
+STEPS = 100
+#: From here on a token is a find in any corpus (a chance of e^-100).
+MOST_STEPS = 100 * STEPS
 
-DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+DIGITS, UPPER, LOWER, MARKS = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "+/_=-"
+#: Per cent of each letter from a to z in English text; a fifth of evenly used letters is added for other languages and short forms.
+LETTER_SHARES = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.15, 2.0, 0.07)
+EVEN_SHARE = 0.2
+#: Chance of a small letter, capital, digit or mark after each of these in structured tokens.
+TURNS = ((0.80, 0.08, 0.04, 0.08), (0.55, 0.35, 0.04, 0.06), (0.07, 0.05, 0.70, 0.18), (0.50, 0.18, 0.22, 0.10))
+#: Chance that a pair of neighbours was there before, and that the second is the next character of the alphabet.
+REPEAT = 0.05
 
 
 def _once(value: Column, use) -> Column:
@@ -66,38 +80,41 @@ def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
     return F.filter(found, lambda s: s["size"] >= least)
 
 
-def _normal(z: Column) -> Column:
-    """Distribution function of the normal distribution (logistic approximation, error below 0.0002)."""
-    z = F.greatest(F.least(z, F.lit(8.0)), F.lit(-8.0))
-    return 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z)))
+def _by_code(values: dict[str, float]) -> Column:
+    """The values at the ASCII codes of their characters."""
+    return F.lit([values.get(chr(k), 0.0) for k in range(128)])
 
 
-def structured_chance(token: Column) -> Column:
-    """How likely a structured token is to look as random as ``token`` does."""
+def surprise(token: Column) -> Column:
+    """Negative logarithm, in steps, of the chance that a structured token looks as random as ``token`` does."""
+    letters = [(1 - EVEN_SHARE) * share / sum(LETTER_SHARES) + EVEN_SHARE / 26 for share in LETTER_SHARES]
+    shares = dict(zip(LOWER + UPPER, letters * 2, strict=True)) | {c: 1 / len(group) for group in (DIGITS, MARKS) for c in group}
+    log_shares = _by_code({c: math.log(share) for c, share in shares.items()})
+    group = _by_code({c: k for k, members in enumerate((LOWER, UPPER, DIGITS, MARKS)) for c in members})
+    turns = F.lit([math.log((1 - 2 * REPEAT) * x) for row in TURNS for x in row])
     bare = F.rtrim(token, F.lit("="))
-    alphabet = (F.when(bare.rlike("^([0-9a-f]+|[0-9A-F]+)$"), DIGITS + "abcdef")
-                .when(bare.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), DIGITS + LOWER).otherwise(UPPER + LOWER + DIGITS + "+/"))
-    plain = F.when(F.length(alphabet) < 64, F.lower(bare)).otherwise(F.translate(bare, "-_=", "+//"))
-
-    def tests(case: Column) -> Column:
-        codes, k, n = case["codes"], case["k"].cast("double"), F.size(case["codes"]).cast("double")
-        squares = F.aggregate(F.sequence(F.lit(0), case["k"] - 1), F.lit(0.0), lambda s, c: s + F.pow(
-            F.size(F.filter(codes, lambda x: x == c)).cast("double"), 2.0))
-        extra = UNEVENNESS * n
-        uniform = _normal((squares * k / n - n - (k - 1) - extra) / F.sqrt(2 * (k - 1) + 4 * extra))
-        middle = (k - 1) / 2
-        steps = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1), lambda a, b: F.struct(
-            F.when((a > middle) != (b > middle), 1.0).otherwise(0.0).alias("turn"), ((a - middle) * (b - middle)).alias("product")))
-        turns = F.aggregate(steps, F.lit(0.0), lambda s, x: s + x["turn"])
-        product = F.aggregate(steps, F.lit(0.0), lambda s, x: s + x["product"])
-        runs = F.abs(2 * turns / (n - 1) - 1)
-        serial = F.abs(product / (n - 1) / ((k * k - 1) / 12))
-        return F.greatest(uniform, *(_normal((x - STRUCTURE) * F.sqrt(n - 1)) for x in (runs, serial)))
-
-    case = _once(F.struct(plain.alias("plain"), alphabet.alias("alphabet")), lambda c: F.struct(
-        F.transform(F.filter(F.split(c["plain"], ""), lambda x: x != ""), lambda x: F.call_function("instr", c["alphabet"], x) - 1).alias("codes"),
-        F.length(c["alphabet"]).alias("k")))
-    return F.when((F.length(bare) >= LENGTH_CLASSES[0]) & ~bare.rlike("^[0-9]+$"), _once(case, tests)).otherwise(F.lit(1.0))
+    drawn = (F.when(bare.rlike("^([0-9a-f]+|[0-9A-F]+)$"), math.log(16))
+             .when(bare.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), math.log(36)).otherwise(math.log(64)))
+
+    def measured(case: Column) -> Column:
+        def gain(pair: Column, k: Column) -> Column:
+            a, b = F.ascii(pair), F.ascii(F.substring(pair, 2, 1))
+            turn = F.get(turns, (F.get(group, a) * len(TURNS) + F.get(group, b)).cast("int"))
+            expected = F.when((F.instr(case["bare"], pair) <= k) | (b == a + 1), math.log(REPEAT))
+            return -case["drawn"] - F.greatest(turn + F.get(log_shares, b), expected)  # greatest passes over nulls
+
+        def part(done: Column, x: Column) -> Column:
+            return F.struct(F.greatest(done["now"] + x, F.lit(0.0)).alias("now"), F.greatest(done["most"], done["now"] + x).alias("most"))
+
+        size = F.size(case["chars"])
+        pairs = F.zip_with(F.slice(case["chars"], F.lit(1), size - 1), F.slice(case["chars"], F.lit(2), size - 1), lambda a, b: F.concat(a, b))
+        most = F.aggregate(F.transform(pairs, gain), F.struct(F.lit(0.0).alias("now"), F.lit(0.0).alias("most")), part)["most"]
+        # any place may start the part, and one of three alphabets was chosen
+        return F.greatest(F.least(F.floor(STEPS * (most - F.log(3.0 * size))), F.lit(MOST_STEPS)), F.lit(0)).cast("int")
+
+    plain = F.when(bare.rlike("[a-z]"), bare).otherwise(F.lower(bare))  # words all in capitals are as usual as small ones
+    case = F.struct(plain.alias("bare"), drawn.alias("drawn"), F.filter(F.split(plain, ""), lambda x: x != "").alias("chars"))
+    return F.when((F.length(bare) >= LENGTH_CLASSES[0]) & ~bare.rlike("^[0-9]+$"), _once(case, measured)).otherwise(F.lit(0))
 
 
 def _length_class(size: Column) -> Column:
@@ -117,26 +134,26 @@ def find_secrets(documents: DataFrame, text: str = "text", keep: tuple[str, ...]
         for order, (kind, pattern, group, least) in enumerate(KINDS)))
     tokens = F.transform(_matches(F.col("_text"), TOKEN, 0, LENGTH_CLASSES[0]), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), _length_class(s["size"]).alias("class"),
-        F.ceil(structured_chance(s["value"]) * P_STEPS).cast("int").alias("p")))
+        surprise(s["value"]).alias("surprise")))
     names = [f"_{k}" for k in range(len(keep))]
     scanned = scanned.select(*names, F.sort_array(known).alias("_known"), tokens.alias("_tokens"))
     new = F.filter("_tokens", lambda t: ~F.exists("_known", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     scanned = stored(scanned.withColumn("_tokens", new), "secret_spans")
 
-    limits = _limits(scanned.select(F.explode("_tokens").alias("t")).select("t.class", "t.p"))
-    random = F.filter("_tokens", lambda t: t["p"] <= F.coalesce(F.get("_limits", t["class"]), F.lit(-1)))
+    limits = _limits(scanned.select(F.explode("_tokens").alias("t")).select("t.class", "t.surprise"))
+    random = F.filter("_tokens", lambda t: t["surprise"] >= F.coalesce(F.get("_limits", t["class"]), F.lit(MOST_STEPS + 1)))
     random = F.transform(random, lambda t: F.struct(t["start"], F.lit(len(KINDS)).alias("order"), F.lit(RANDOM).alias("kind"), t["end"]))
     return scanned.join(F.broadcast(limits)).select(  # the limits are a single row
         *(F.col(n).alias(c) for n, c in zip(names, keep, strict=True)), F.sort_array(F.concat("_known", random)).alias("secret_spans"))
 
 
 def _limits(tokens: DataFrame) -> DataFrame:
-    """One row: for each class of length the largest chance, in steps, that is still a find."""
-    steps = tokens.groupBy("class", "p").agg(F.count("*").alias("n"))  # at most P_STEPS + 1 rows a class
-    ranked = steps.select("class", "p", F.sum("n").over(Window.partitionBy("class").orderBy("p")).alias("rank"),
+    """One row: for each class of length the least surprise, in steps, that is still a find."""
+    steps = tokens.groupBy("class", "surprise").agg(F.count("*").alias("n"))  # at most MOST_STEPS + 1 rows a class
+    ranked = steps.select("class", "surprise", F.sum("n").over(Window.partitionBy("class").orderBy(F.desc("surprise"))).alias("rank"),
                           F.sum("n").over(Window.partitionBy("class")).alias("all"))
-    passed = ranked.where(F.col("p") / P_STEPS <= FALSE_SHARE * F.col("rank") / F.col("all"))
-    return passed.agg(F.array(*(F.max(F.when(F.col("class") == k, F.col("p"))) for k in range(len(LENGTH_CLASSES) + 1))).alias("_limits"))
+    passed = ranked.where(F.exp(-F.col("surprise") / STEPS) <= FALSE_SHARE * F.col("rank") / F.col("all"))
+    return passed.agg(F.array(*(F.min(F.when(F.col("class") == k, F.col("surprise"))) for k in range(len(LENGTH_CLASSES) + 1))).alias("_limits"))
 
 
 def span_list(spans: Column) -> Column:

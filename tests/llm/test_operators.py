@@ -155,6 +155,18 @@ def test_random_tokens_are_told_from_words(spark):
     assert not any(got[k] for k in range(60, 120))
 
 
+def test_few_random_keys_are_found_among_many_ordinary_tokens(spark):
+    """Made-up keys, some behind a name or a path, and made-up paths, names and numbered titles."""
+    r = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    rows = [(k, ["", "SERVICE_KEY=", "hooks/incoming/"][k % 3] + "".join(r.choice(letters) for _ in range(r.randrange(32, 41)))) for k in range(9)]
+    for k in range(9, 6000):
+        words = prose(r, 9).split()
+        rows.append((k, ["/".join(words), "".join(w.title() for w in words), "_".join(words).upper(), f"2026/03/{k}/" + "-".join(words)][k % 4]))
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {x.doc_id for x in found.where("size(secret_spans) > 0").collect()} == set(range(9))
+
+
 def test_quality_measures_equal_plain_counts(documents, texts):
     def plain(t):
         words = re.findall(r"[^\x20\x09-\x0D]+", t or "")
