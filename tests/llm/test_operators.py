@@ -217,6 +217,22 @@ def test_licences_come_from_the_text_or_the_nearest_directory(spark):
                    "a/b/c/d/two.txt": ("GPL-3.0", "a/b/c"), "a/b/c/three.txt": ("Apache-2.0", None), "four.txt": (None, None), None: (None, None)}
 
 
+def test_usual_headers_and_versions_of_licences_are_told_apart(spark):
+    gnu = ("/* This program is free software; you can redistribute it and/or\n * modify it under the terms of the {} as\n"
+           " * published by the Free Software Foundation; either version {}\n * of the License, or (at your option) any later version. */\ncode")
+    bsd = ("Copyright A. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, "
+           "are permitted provided that the following conditions are met:\n")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+           'files (the "Software"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy')
+    texts = {gnu.format("GNU General Public License", 2): "GPL-2.0", gnu.format("GNU General Public License", 3): "GPL-3.0",
+             gnu.format("GNU Lesser General Public License", 3): "LGPL-3.0", gnu.format("GNU General Public License", 4): None,
+             bsd: "BSD-2-Clause", bsd + "Neither the name of A nor": "BSD-3-Clause", mit: "MIT", "the License": None,
+             "# SPDX-License-Identifier: MIT\ncode": "MIT", "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991": "GPL-2.0"}
+    files = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "path string, text string")
+    got = {int(r.path): r.license for r in licenses.find_licenses(files).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_best_matches_equal_all_scores(spark, monkeypatch):
     monkeypatch.setattr(top_matches, "PIVOTS", 7)
     monkeypatch.setattr(top_matches, "BLOCK_ROWS", 20)
