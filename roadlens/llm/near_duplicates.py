@@ -14,8 +14,11 @@
 4. For the texts left, full sets are compared and links found.  Each block
    returns just enough of its links to connect what they connect.
 
-A pair at the threshold escapes all lists with a chance of about 1 in 10^6; there
-is no cap on group sizes, partners or candidates.
+A pair at the threshold escapes all lists with a chance of about 1 in 10^6.  It is
+higher where one text is the other, a widely copied one, with text of its own added:
+about 1 in 14,000 at a threshold of 85 per cent and 1 in 1,700 at 80, since values that
+no other text has count as short lists.  There is no cap on group sizes, partners or
+candidates.
 
 Defined results: null, empty and blank texts have no shingles and stand alone;
 rows that repeat a document id are one document, linked if any of its texts is;
