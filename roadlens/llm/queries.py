@@ -7,10 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import byte_bpe, host_quality, mixing, near_duplicates, secret_scan, top_matches, toxicity
+from roadlens.llm import (
+    byte_bpe, conversation_repair, filter_audit, host_quality, mixing, near_duplicates, secret_scan, simhash, top_matches, toxicity,
+)
 from roadlens.llm import repeated_text as repeated_text_removal
+from roadlens.plans.stream_jobs import table_stream
+from roadlens.session import fresh_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Micro-batches in which the filter audit reads a table that is complete already.
+AUDIT_BATCHES = 4
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +81,31 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings of earlier ones."""
     return repeated_text_removal.remove_repeats(table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quality filter removes in every order, for each source."""
+    files = len(table(spark, tables_dir, "documents").inputFiles())
+    documents = table_stream(spark, tables_dir, "documents", max_files_per_trigger=-(-files // AUDIT_BATCHES))
+    folder = fresh_path(spark, "filter_audit")
+    filter_audit.follow(documents, table(spark, tables_dir, "labels"), folder)
+    return filter_audit.filter_orders(filter_audit.failure_counts(spark, folder)).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash.simhash_groups(table(spark, tables_dir, "documents"))
+
+
+def conversation_repairs(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and digest of the repaired turns for each of ``conv_ids``, also without turns."""
+    repair = conversation_repair.repair_conversations(turns)
+    lines = repair.turns.where("edit != 'D'").withColumn("line", F.concat("role", F.lit(":"), "text"))
+    digests = conversation_repair.line_digests(lines, "conv_id", ["place", "step"], "line").withColumnRenamed("conv_id", "digest_id")
+    report = repair.report.withColumnRenamed("conv_id", "report_id")
+    joined = conv_ids.select("conv_id").distinct().join(report, F.col("conv_id").eqNullSafe(F.col("report_id")), "left").join(
+        digests, F.col("conv_id").eqNullSafe(F.col("digest_id")), "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return joined.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+                         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
