@@ -93,22 +93,31 @@ def run_pipeline(spark: SparkSession, flat_alerts: DataFrame, flat_jams: DataFra
     alerts_path, jams_path = f"{root}/clean/{run_id}/alerts", f"{root}/clean/{run_id}/jams"
     write_new(cleaning.clean_alerts(flat_alerts), alerts_path)
     write_new(cleaning.clean_jams(flat_jams), jams_path)
-    alerts, jams = spark.read.parquet(alerts_path), spark.read.parquet(jams_path)
+    reports_path = f"{root}/reports"
+    write_reports(spark.read.parquet(alerts_path), spark.read.parquet(jams_path), reports_path, "overwrite")
+    return PipelineOutput(alerts_path, jams_path, reports_path)
+
+
+def write_reports(alerts: DataFrame, jams: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Stores the six reports over the clean tables, each in its folder ``path/report=<name>``."""
     parts = [long_form(name, build(alerts, jams), sort_by) for name, (build, sort_by) in REPORTS.items()]
     combined = parts[0]
     for p in parts[1:]:
         combined = combined.unionByName(p)
     ordered = combined.orderBy(F.asc("report"), F.desc("_desc"), F.asc("city"), F.asc("street"),
                                F.asc("type"), F.asc("hour_block")).drop("_desc")
-    reports_path = f"{root}/reports"
-    ordered.write.mode("overwrite").partitionBy("report").parquet(reports_path)
-    return PipelineOutput(alerts_path, jams_path, reports_path)
+    ordered.write.mode(mode).partitionBy("report").parquet(path)
 
 
 def reports_long_form(spark: SparkSession, output: PipelineOutput) -> DataFrame:
     """The stored reports as one table, one row per report row."""
+    return read_reports(spark, output.reports)
+
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The reports of a folder as one table."""
     schema = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in _LONG_FORM)  # without events there are no files
-    return spark.read.schema(schema).parquet(output.reports).select(*_LONG_FORM)
+    return spark.read.schema(schema).parquet(path).select(*_LONG_FORM)
 
 
 def traffic_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import first_vertex, hour_block, parse_scrape_time
 from roadlens.operators import cleaning, reports, zones
+from roadlens.operators.road_length import shares_inside
 from roadlens.operators.validation import valid_jams
 from roadlens.sources.tables import flatten_jams, read_flat_alerts, read_flat_jams, read_table
 
@@ -76,3 +79,12 @@ def jam_delay_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("delay_s").cast("bigint")).alias("total_delay_s"),
         F.avg("delay_s").alias("mean_delay_s"),
     )
+
+
+def jam_length_inside_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jammed road inside each box, following the whole polyline of each clean jam."""
+    # the line goes along through the cleaning, as the last tie-breaker between versions
+    spec = replace(cleaning.JAMS, version_ties=(*cleaning.JAMS.version_ties, "line"), columns=(*cleaning.JAMS.columns, "line"))
+    jams = cleaning.clean(flatten_jams(read_table(spark, tables_dir, "jams_landed"), "line"), spec)
+    shares = shares_inside(jams.select("length", "latitude", "line"), read_table(spark, tables_dir, "zones"))
+    return shares.groupBy("zone").agg(F.count("*").alias("jams"), F.sum(F.col("length") * F.col("share")).alias("length_inside"))

@@ -64,17 +64,24 @@ def as_point(v: Column) -> Column:
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Adds ``doc`` (parsed body) and ``usable`` (status 200 and a JSON object body).
 
-    Where an object names a key twice, the last value counts.
+    Where an object names a key twice, the last value counts.  The setting for that is
+    read when the column is added, so the session gets its own value back at once.
     """
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    doc = F.try_parse_json("body")
+    conf, setting = payloads.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        payloads = payloads.withColumn("doc", F.try_parse_json("body"))
+    finally:
+        conf.set(setting, before)
+    doc = F.col("doc")
     # A body that parses and whose first non-blank character is '{' is an object.
     usable = (
         (F.col("status") == 200)
         & doc.isNotNull()
         & F.coalesce(F.col("body").rlike(r"^\s*\{"), F.lit(False))
     )
-    return payloads.withColumn("doc", doc).withColumn("usable", F.coalesce(usable, F.lit(False)))
+    return payloads.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
 def array_elements(doc: Column, name: str) -> Column:

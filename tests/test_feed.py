@@ -115,3 +115,17 @@ def test_versions_are_new_whether_or_not_they_are_broadcast(spark):
     for limit in (0, 100):
         got = [tuple(r) for r in not_yet_landed(incoming, landed, limit).collect()]
         assert sorted(got, key=str) == [("a", 2, "x"), ("b", 1, "y"), ("b", 1, "y"), (None, 1, "z")]
+
+
+def test_reading_replies_leaves_the_session_as_it_was(spark):
+    from roadlens.sources.feed import parse_payloads
+
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    reply = spark.createDataFrame([(200, '{"a": 1, "a": 2}')], "status int, body string")
+    for value in ("false", "true"):
+        spark.conf.set(setting, value)
+        parsed = parse_payloads(reply)
+        assert spark.conf.get(setting) == value
+        assert parsed.first().usable
+    spark.conf.set(setting, before)
