@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.operators import cleaning, incidents
-from roadlens.session import checkpointed
+from roadlens.operators import cleaning, incidents, summaries
+from roadlens.session import checkpointed, fresh_path
+from roadlens.sinks.files import write_new
 from roadlens.sources.tables import read_flat_alerts, read_flat_jams
 
 
@@ -23,3 +24,10 @@ def jams_at_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and clock hour, the jams on the map, their total length and mean speed."""
     return incidents.hourly_congestion(read_flat_jams(spark, tables_dir))
+
+
+def weekly_traffic_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's jams over the seven days up to each date, from stored daily summaries."""
+    path = fresh_path(spark, "daily_summaries")
+    write_new(summaries.daily_summaries(read_flat_jams(spark, tables_dir)), path)
+    return summaries.trailing(spark.read.parquet(path))

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from roadlens.session import fresh_path
 from roadlens.sources import feed
 from roadlens.sources.tables import read_table, table_path
-from roadlens.streaming import jobs
+from roadlens.streaming import episodes, jobs
 from roadlens.streaming.common import file_stream, run_until_caught_up
 
 
@@ -78,3 +78,10 @@ def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     ))
     schema = stream.select("request_id", "uuid", "sent_at").schema
     return jobs.read_emitted(spark, f"{root}/emitted", schema)
+
+
+def stream_incident_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each incident was on the map, vanished and came back, from streamed sightings."""
+    root = fresh_path(spark, "stream_episodes")
+    run_until_caught_up(episodes.start_episodes(table_stream(spark, tables_dir, "alerts_landed"), root, f"{root}/_checkpoint", buckets=1))
+    return episodes.read_episodes(spark, root)
