@@ -47,8 +47,12 @@ def read_raw_jams(spark: SparkSession, path: str, quoted: bool = True) -> DataFr
     return _raw_reader(spark, JAM_RAW_SCHEMA, quoted).csv(path)
 
 
-def read_header_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """A UTF-8, quote-aware CSV named by its header, every value as text."""
+def read_header_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """A UTF-8, quote-aware CSV named by its header, every value as text.
+
+    A quoted field may hold line breaks.  ``multi_line=False`` ends a record at every
+    line break, which lets several tasks read one large file.
+    """
     return (
         spark.read.option("header", "true").option("quote", '"').option("escape", '"')
         .option("encoding", "UTF-8").option("multiLine", str(multi_line).lower())

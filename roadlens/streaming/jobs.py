@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from roadlens.operators.dedup import newest_as_max
 from roadlens.operators.requests import first_seen
 from roadlens.operators.validation import valid_alerts, valid_jams
 from roadlens.schemas import ALERT_LANDED_SCHEMA, ALERT_RAW_SCHEMA, JAM_LANDED_SCHEMA, JAM_RAW_SCHEMA
+from roadlens.sinks.buckets import bucket, buckets_in, open_tables
 from roadlens.sources import feed
 from roadlens.sources.tables import flatten_alerts, flatten_jams
 from roadlens.session import read_parquet_if_present
@@ -81,17 +84,24 @@ _STATE_KINDS = {
 }
 
 
-def start_current_state(landed: DataFrame, changelog_table: str, checkpoint: str,
-                        available_now: bool = True, kind: str = "alerts") -> StreamingQuery:
+#: Micro-batches whose changes are logged before they are merged into the snapshot of the current state.
+BATCHES_PER_SNAPSHOT = 100
+#: Parts of a snapshot, by uuid.
+SNAPSHOT_PARTS = 64
+
+
+def start_current_state(landed: DataFrame, state_table: str, checkpoint: str, available_now: bool = True, kind: str = "alerts",
+                        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT) -> StreamingQuery:
     """Keeps the newest valid version of each uuid as landed rows stream in.
 
     The best version per uuid is a streaming maximum held in the query's
     state store (one row per uuid), so each micro-batch costs work in
-    proportion to its own rows.  In update mode every micro-batch appends
-    the uuids whose best version changed to a change log, under its batch id;
-    the current state is the newest version per uuid in that log.  Rows may
-    arrive in any order: a late row replaces the stored version only if it
-    comes first in the version order.  ``kind`` is 'alerts' or 'jams'.
+    proportion to its own rows.  In update mode every micro-batch logs the
+    uuids whose best version changed.  After ``batches_per_snapshot`` batches
+    the log is merged by uuid into a snapshot and a new one begins, so reading
+    the state costs what the state and a short log cost, however old the stream
+    is.  Rows may arrive in any order: a late row replaces the stored version only
+    if it comes first in the version order.  ``kind`` is 'alerts' or 'jams'.
     """
     flatten, validate, spec, schema, numeric, text = _STATE_KINDS[kind]
     valid = validate(flatten(landed))
@@ -101,7 +111,10 @@ def start_current_state(landed: DataFrame, changelog_table: str, checkpoint: str
     )
 
     def record(changes: DataFrame, batch_id: int) -> None:
-        write_batch_folder(changes.select("best.row.*"), changelog_table, batch_id)
+        period = batch_id // batches_per_snapshot
+        write_batch_folder(changes.select("best.row.*"), _log_of(state_table, period), batch_id)
+        if period > open_tables(changes.sparkSession, f"{state_table}/snapshots").update:
+            compact_state(changes.sparkSession, state_table, kind)
 
     writer = (
         best.writeStream.outputMode("update").foreachBatch(record)
@@ -111,10 +124,32 @@ def start_current_state(landed: DataFrame, changelog_table: str, checkpoint: str
     return writer.start()
 
 
-def read_current_state(spark: SparkSession, changelog_table: str, kind: str = "alerts") -> DataFrame:
-    """Current state: the newest version of each uuid among the logged changes."""
+def _log_of(state_table: str, period: int) -> str:
+    return f"{state_table}/changes/period={period}"
+
+
+def compact_state(spark: SparkSession, state_table: str, kind: str = "alerts") -> None:
+    """Merges the changes of the oldest period that no snapshot holds into a new snapshot.
+
+    Readers use the old snapshot and its log until the new one is complete.
+    """
+    _, _, spec, schema, _, _ = _STATE_KINDS[kind]
+    snapshots, run = open_tables(spark, f"{state_table}/snapshots"), uuid.uuid4().hex[:16]
+    changes = read_appended(spark, _log_of(state_table, snapshots.update), schema)
+    merged = latest_versions(snapshots.read("state", schema).drop("bucket").unionByName(changes), spec)
+    path = snapshots.write(merged.withColumn("bucket", bucket(["uuid"], SNAPSHOT_PARTS)), "state", run)
+    parts = buckets_in(spark.read.schema("bucket int").parquet(path))
+    snapshots.commit(run, {"state": (list(range(SNAPSHOT_PARTS)), parts)})
+
+
+def read_current_state(spark: SparkSession, state_table: str, kind: str = "alerts") -> DataFrame:
+    """Current state: the newest version of each uuid in the last snapshot and the changes logged since."""
     _, _, spec, schema, _, _ = _STATE_KINDS[kind]
-    return latest_versions(read_appended(spark, changelog_table, schema), spec)
+    snapshots = open_tables(spark, f"{state_table}/snapshots")
+    state = snapshots.read("state", schema).drop("bucket")
+    for period in (snapshots.update, snapshots.update + 1):  # a new period begins before the last one is merged
+        state = state.unionByName(read_appended(spark, _log_of(state_table, period), schema))
+    return latest_versions(state, spec)
 
 
 _SEEN_COLUMNS = ["request_id", "uuid", "sent_at"]

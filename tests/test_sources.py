@@ -98,3 +98,9 @@ def test_reading_a_table_not_stored_yet(spark, tmp_path):
 
     assert read_parquet_if_present(spark, str(tmp_path / "absent")) is None
     assert read_appended(spark, str(tmp_path / "absent"), ALERT_RAW_SCHEMA).count() == 0
+
+
+def test_a_line_break_in_quotes_stays_in_its_record(spark, tmp_path):
+    path = tmp_path / "named.csv"
+    path.write_text('uuid,street\na,"Main\nStreet, ""old"""\nb,Side\n', encoding="utf-8")
+    assert [tuple(r) for r in read_header_csv(spark, str(path)).collect()] == [("a", 'Main\nStreet, "old"'), ("b", "Side")]

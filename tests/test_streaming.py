@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from roadlens.sources import feed
 from roadlens.streaming import jobs
@@ -272,3 +273,31 @@ def test_first_seen_reads_no_stored_day_before_new_requests(spark, tmp_path):
     arrive("second", (4, "a", 4, 10), (5, "a", 4, 11), (6, "a", 4, 12))
     got = jobs.read_emitted(spark, str(tmp_path / "emitted"), spark.createDataFrame([], schema).schema)
     assert sorted(r.request_id for r in got.collect()) == [1, 2, 4, 6]
+
+
+def test_compacted_state_equals_the_newest_versions(spark, odd_tables, tmp_path, monkeypatch):
+    from roadlens.operators.cleaning import latest_alerts
+    from roadlens.sinks.buckets import Tables, open_tables
+    from roadlens.sources.tables import flatten_alerts
+
+    landed = spark.read.parquet(f"{odd_tables}/alerts_landed.parquet")
+    source, state = str(tmp_path / "landed"), str(tmp_path / "state")
+    want = multiset(latest_alerts(flatten_alerts(landed)).collect())
+    landed.repartition(7).write.parquet(source)
+
+    def follow():
+        stream = file_stream(spark, source, "*.parquet", landed.schema, 1)
+        run_until_caught_up(jobs.start_current_state(stream, state, str(tmp_path / "checkpoint"), batches_per_snapshot=2))
+
+    with monkeypatch.context() as broken:  # the first compaction stops before its end
+        broken.setattr(Tables, "commit", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            follow()
+    before = jobs.read_current_state(spark, state)
+    assert open_tables(spark, f"{state}/snapshots").update == 0 and before.count() > 0
+    follow()
+    snapshots = open_tables(spark, f"{state}/snapshots")
+    assert snapshots.update == 3  # of seven batches, only the last is still read from the log
+    assert multiset(jobs.read_current_state(spark, state).collect()) == want
+    read = {f.split("/changes/")[1].split("/")[0] for f in jobs.read_current_state(spark, state).inputFiles() if "/changes/" in f}
+    assert read == {"period=3"}
