@@ -4,10 +4,12 @@
    ``SKETCH`` smallest hashes.  Texts with equal sets form a class, which one
    member stands for from here on, however many copies there are.
 2. Inverted lists lead from the ``LISTED`` smallest values to the texts that
-   retain them.  Similar texts share most of these values.  A list with over
-   ``LONG_LIST`` entries (say, a sentence that a third of the corpus quotes)
-   needs only texts without enough values in short lists: the others meet their
-   partners there.  What stays long is dealt out in blocks.
+   retain them.  Similar texts share most of these values.  Of a list with over
+   ``LONG_LIST`` entries (say, a sentence that a third of the corpus quotes, or
+   thousands of versions of one text), each text is first compared with the most
+   central one only, which links most versions.  What is linked by then needs no
+   comparing with each other.  The rest of the list is compared in blocks, but
+   for texts with enough values in short lists, who meet their partners there.
 3. Within a list, the smallest values of the union of two sketches estimate
    their similarity.  Texts without a partner that could reach the threshold
    leave, and a pair is looked at only in the first list that has both.
@@ -15,9 +17,10 @@
    returns just enough of its links to connect what they connect.
 
 A pair at the threshold escapes all lists with a chance of about 1 in 10^6.  It is
-higher where one text is the other, a widely copied one, with text of its own added:
-about 1 in 14,000 at a threshold of 85 per cent and 1 in 1,700 at 80, since values that
-no other text has count as short lists.  There is no cap on group sizes, partners or
+higher where one text is the other, a widely copied one, with text of its own added,
+and differs too much from the most central copy: about 1 in 14,000 at a threshold of 85
+per cent and 1 in 1,700 at 80, since values that no other text has count as short lists.
+There is no cap on group sizes, partners or
 candidates.
 
 Defined results: null, empty and blank texts have no shingles and stand alone;
@@ -45,6 +48,8 @@ LONG_LIST = 100
 ENOUGH_LISTS = 8
 #: Texts of a long list that are compared with each other at once.
 BLOCK = 256
+#: Marks groups of a central text and those compared with it.
+HUB = -1
 #: How far an estimate may lie below the threshold: five standard deviations.
 MARGIN = 5 * (0.85 * 0.15 / SKETCH) ** 0.5
 
@@ -176,23 +181,50 @@ def _links_between_classes(rows: DataFrame, classes: DataFrame, least_percent: i
     entries = stored(classes.select("id", "n", F.explode(listed("sketch")).alias("value")), "list_entries")
     lists = entries.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
     entries = stored(entries.join(lists, "value"), "list_entries")  # most values stand in one text only
+    long = entries.where(F.col("length") > LONG_LIST)
+    crowded = stored(long.groupBy("id").agg(F.count("*").alias("long"), F.max("n").alias("n"), F.sum("length").alias("weight")), "crowded_texts")
+
+    # short lists as they are, and each text of long ones with the most central text of its lists
+    weighed = long.select("value", "id").join(crowded.select("id", "weight"), "id")
+    central = F.max(F.struct("weight", F.col("id").alias("hub"))).alias("central")
+    hubs = weighed.select("value", "id").join(weighed.groupBy("value").agg(central), "value").groupBy("id").agg(F.max("central").alias("central"))
+    led = hubs.select("id", F.col("central.hub").alias("value")).where("id != value")
+    sizes = led.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    led = led.join(sizes, "value").select("value", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("second"), "id")
+    around = led.select("value", F.lit(HUB).alias("first"), "second", F.col("second").alias("own"), "id").union(
+        led.groupBy("value", "second").agg(F.lit(HUB).alias("own")).select("value", F.lit(HUB), "second", "own", F.col("value")))
+    short = entries.where(F.col("length") <= LONG_LIST).select("value", F.lit(0), F.lit(0), F.lit(0), "id")
+    edges = stored(_confirmed(around.union(short), rows, classes, least_percent, width), "near_links")
+
     # texts that long lists can do without: enough of their values lie in short ones, or more than a partner can lack
-    crowded = entries.where(F.col("length") > LONG_LIST).groupBy("id").agg(F.count("*").alias("long"), F.max("n").alias("n"))
-    short = F.least("n", F.lit(LISTED)) - F.col("long")
+    few = F.least("n", F.lit(LISTED)) - F.col("long")
     lacking = F.col("n") * (100 - least_percent) / least_percent
-    needed = crowded.where((short < ENOUGH_LISTS) & ((F.col("n") > LISTED) | (short <= lacking))).select("id")
-    long = entries.where(F.col("length") > LONG_LIST).join(needed, "id")
-    lengths = long.groupBy("value").agg(F.count("*").alias("left"))
-    blocks = F.ceil(F.col("left") / BLOCK).cast("int")
-    long = long.join(lengths, "value").withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = stored(long.select("value", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "id").union(
-        entries.where(F.col("length") <= LONG_LIST).select("value", F.lit(0), F.lit(0), F.lit(0), "id")), "list_entries")
-    listed_texts = classes.join(dealt.groupBy("id").agg(F.collect_set("value").alias("lists")), "id")  # at most LISTED values
-
+    needed = crowded.where((few < ENOUGH_LISTS) & ((F.col("n") > LISTED) | (few <= lacking))).select("id")
+    groups = connected_components(edges).withColumnRenamed("node", "id")
+    members = stored(long.select("value", "id").join(needed, "id").join(groups, "id", "left").select(
+        "value", "id", F.coalesce("component", "id").alias("component")), "list_members")
+    # the largest group of a list is linked already, so only the others are compared, with it and with each other
+    counts = members.groupBy("value", "component").agg(F.count("*").alias("n")).groupBy("value").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all")).where(F.col("all") > F.col("main.n"))
+    others, main = (F.ceil(n / BLOCK).cast("int") for n in (F.col("all") - F.col("main.n"), F.col("main.n")))
+    is_main, place = F.col("component") == F.col("main.component"), F.xxhash64("id")
+    own = F.when(is_main, F.col("others") + F.pmod(place, "mains")).otherwise(F.pmod(place, "others")).cast("int")
+    met = F.col("others") + F.when(is_main, 0).otherwise(F.col("mains"))
+    dealt = members.join(counts.withColumns({"others": others, "mains": main}), "value").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), met - 1)))
+    dealt = dealt.select("value", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "id")
+    return edges.union(_confirmed(dealt, rows, classes, least_percent, width))
+
+
+def _confirmed(dealt: DataFrame, rows: DataFrame, classes: DataFrame, least_percent: int, width: int) -> DataFrame:
+    """Links among the texts of each group (value, first, second), first by sketches, then on full sets."""
+    dealt = stored(dealt, "list_entries")
+    lists = dealt.where(F.col("first") != HUB).groupBy("id").agg(F.collect_set("value").alias("lists"))  # at most LISTED values
     keys = ["value", "first", "second"]
+    listed_texts = dealt.join(classes.select("id", "n", "sketch"), "id").join(lists, "id", "left").withColumn(
+        "lists", F.when(F.col("first") == HUB, F.array("value")).otherwise(F.col("lists")))
     hopeful = stored(
-        dealt.join(listed_texts.select("id", "n", "sketch", "lists"), "id").repartition(*keys).sortWithinPartitions(*keys)
+        listed_texts.select(*keys, "own", "id", "n", "sketch", "lists").repartition(*keys).sortWithinPartitions(*keys)
         .mapInArrow(_hopeful(least_percent / 100), "value long, first int, second int, own int, id long, n long"), "list_partners")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
