@@ -59,10 +59,11 @@ def mix_sources(documents: DataFrame, text: str = "text", source: str = "source"
     """
     names = [f"_{k}" for k in range(len(documents.columns))]
     rows = documents.withColumn("_tokens", estimated_tokens(F.col(text)) if tokens is None else tokens)
-    rows = rows.toDF(*names, "_tokens")
+    rows = rows.toDF(*names, "_tokens").withColumn("_row", F.xxhash64(*names))
     host = names[documents.columns.index(source)]
-    sources = stored(rows.groupBy(F.col(host).alias("_source")).agg(
-        F.sum("_tokens").alias("_size"), F.count("*").alias("_count")), "mix_sources")
+    # everything is planned on these narrow rows; the documents themselves are dealt out once, by the finished plan
+    narrow = stored(rows.select(F.col(host).alias("_source"), "_row", "_tokens"), "mix_rows")
+    sources = stored(narrow.groupBy("_source").agg(F.sum("_tokens").alias("_size"), F.count("*").alias("_count")), "mix_sources")
     total = sources.agg(F.sum("_size")).first()[0]
     if not total:
         return documents.withColumns({"epoch": F.lit(0), "place": F.lit(0.0)})
@@ -71,19 +72,37 @@ def mix_sources(documents: DataFrame, text: str = "text", source: str = "source"
     weight = F.pow("share", F.lit(exponent))
     whole, least = shares.agg(F.sum(weight), F.max(F.col("_size") / weight)).first()
     unit = least if budget_tokens is None else budget_tokens / whole  # tokens for each unit of weight
-    plan = shares.select("_source", "_size", (weight * unit).alias("_budget"),
+    plan = shares.select(F.col("_source").alias("_s"), "_size", (weight * unit).alias("_budget"),
                          F.ceil(F.col("_count") / BLOCK_DOCUMENTS).alias("_blocks"))
 
-    # rounding must not begin an epoch that has nothing to give
-    epochs = F.greatest(F.ceil(F.col("_budget") / F.col("_size") - 1e-9), F.lit(1)).cast("int")
-    dealt = rows.join(plan, F.col(host).eqNullSafe(F.col("_source"))).withColumn("_epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
-    dealt = dealt.withColumn("_order", F.xxhash64(*names, "_epoch")).withColumn("_block", F.pmod(F.col("_order"), F.col("_blocks")))
-    blocks = stored(dealt.groupBy("_source", "_epoch", "_block").agg(F.sum("_tokens").alias("_filled")), "mix_blocks")
-    before = F.sum("_filled").over(Window.partitionBy("_source", "_epoch").orderBy("_block")) - F.col("_filled")
-    blocks = blocks.select(F.col("_source").alias("_s"), F.col("_epoch").alias("_e"), F.col("_block").alias("_b"), before.alias("_before"))
-    placed = dealt.join(blocks, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_epoch") == F.col("_e")) & (F.col("_block") == F.col("_b")))
-    running = F.sum("_tokens").over(Window.partitionBy("_source", "_epoch", "_block").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0))
-    end = F.col("_epoch") * F.col("_size") + F.col("_before") + running
-    placed = placed.withColumn("_place", end / F.col("_budget")).where(F.col("_place") <= 1 + 1e-9)
+    def dealt(rows: DataFrame, source: str) -> DataFrame:
+        """Every epoch of the rows, with the block and the order in it that their hash gives them."""
+        # rounding must not begin an epoch that has nothing to give
+        epochs = F.greatest(F.ceil(F.col("_budget") / F.col("_size") - 1e-9), F.lit(1)).cast("int")
+        rows = rows.join(plan, F.col(source).eqNullSafe(F.col("_s"))).withColumn("_epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
+        return rows.withColumn("_order", F.xxhash64("_row", "_epoch")).withColumn("_block", F.pmod("_order", "_blocks"))
+
+    block = ["_s", "_epoch", "_block"]
+    blocks = dealt(narrow, "_source").groupBy(*block, "_size", "_budget").agg(F.sum("_tokens").alias("_filled"))
+    before = F.sum("_filled").over(Window.partitionBy("_s", "_epoch").orderBy("_block")) - F.col("_filled")
+    left = F.col("_budget") * (1 + 1e-9) - F.col("_epoch") * F.col("_size") - F.col("_before")
+    blocks = stored(blocks.withColumn("_before", before).withColumn("_left", left).where("_left > 0").select(
+        *(F.col(c).alias(f"{c}_of") for c in block), "_filled", "_before", "_left"), "mix_blocks")
+
+    def in_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+        return rows.join(blocks, F.col("_s").eqNullSafe(F.col("_s_of")) & (F.col("_epoch") == F.col("_epoch_of")) & (F.col("_block") == F.col("_block_of")))
+
+    # the budget of a source ends within one of its blocks, which gives its first documents only
+    running = F.sum("_tokens").over(Window.partitionBy(*block).orderBy("_order"))
+    last = in_blocks(dealt(narrow, "_source"), blocks.where("_left < _filled")).withColumn("_running", running)
+    last = last.groupBy(*block).agg(F.max(F.when(F.col("_running") <= F.col("_left"), F.col("_order"))).alias("_end")).select(
+        *(F.col(c).alias(f"{c}_end") for c in block), "_end")
+    ends = blocks.join(last, F.col("_s_of").eqNullSafe(F.col("_s_end")) & (F.col("_epoch_of") == F.col("_epoch_end")) & (
+        F.col("_block_of") == F.col("_block_end")), "left")
+    ends = stored(ends.where("_left >= _filled or _end is not null").drop("_s_end", "_epoch_end", "_block_end"), "mix_plan")
+
+    placed = in_blocks(dealt(rows, host), ends).where("_end is null or _order <= _end")
+    within = F.col("_order") / F.lit(2.0 ** 64) + 0.5  # hashes are spread evenly, so this is a document's part of its block
+    place = (F.col("_epoch") * F.col("_size") + F.col("_before") + within * F.least("_filled", "_left")) / F.col("_budget")
     return placed.select(*(F.col(n).alias(c) for n, c in zip(names, documents.columns, strict=True)),
-                         F.col("_epoch").alias("epoch"), F.col("_place").alias("place"))
+                         F.col("_epoch").alias("epoch"), F.least(place, F.lit(1.0)).alias("place"))
