@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.columns import render_scrape_time, strip_text
 from roadlens.operators import cleaning, documents
+from roadlens.operators.reconcile import reconcile
 from roadlens.schemas import (
     ALERT_CLEAN_CSV_SCHEMA, ALERT_EXPORT_HEADER, ALERT_RAW_SCHEMA,
     JAM_CLEAN_CSV_SCHEMA, JAM_EXPORT_HEADER, JAM_RAW_SCHEMA,
@@ -149,3 +150,14 @@ def load_with_custom_transform(spark: SparkSession, tables_dir: str) -> DataFram
     canonical incident type)."""
     docs = documents.alert_documents(_export_lines(spark, tables_dir)).select(*documents.ALERT_DOCUMENT_COLUMNS)
     return load_with_transform(spark, docs, canonical_type, fresh_path(spark, "alert_documents_custom"), "alerts")
+
+
+def reconcile_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents that the CSV exports lack, or hold in another version than the landed tables."""
+    lines = _export_lines(spark, tables_dir)
+
+    def side(alerts: DataFrame, jams: DataFrame) -> DataFrame:
+        return alerts.select(F.lit("alerts").alias("dataset"), "uuid", "pub_millis").union(jams.select(F.lit("jams"), "uuid", "pub_millis"))
+
+    return reconcile(side(read_table(spark, tables_dir, "alerts_landed"), read_table(spark, tables_dir, "jams_landed")),
+                     side(raw_alerts_from_exports(lines), raw_jams_from_exports(lines)))
