@@ -9,8 +9,14 @@ Their chances multiply to that of the token, which is compared with the chance o
 drawing it evenly from the alphabet that it seems to use.  The most surprising part
 decides, so a key is also found behind a path or a name.
 
+That part then takes three tests of randomness in its own encoding (hexadecimal,
+letters of one case with digits, or base 64): a chi-squared test of how evenly it
+uses the alphabet, a runs test, and one of the correlation of neighbours.  Together
+they give the chance that a random string looks as uneven, by which the ratio is
+multiplied.  A random key loses next to nothing, an orderly string all it had.
+
 A structured token reaches a ratio of r with a chance of at most 1 / r for each
-place where such a part may start.  The Benjamini-Hochberg rule, applied to these
+place where such a part may start, and no test can raise it.  The Benjamini-Hochberg rule, applied to these
 chances over the tokens of the whole corpus by class of length, keeps the share of
 false finds at ``FALSE_SHARE``.
 
@@ -53,6 +59,10 @@ EVEN_SHARE = 0.2
 TURNS = ((0.80, 0.08, 0.04, 0.08), (0.55, 0.35, 0.04, 0.06), (0.07, 0.05, 0.70, 0.18), (0.50, 0.18, 0.22, 0.10))
 #: Chance that a pair of neighbours was there before, and that the second is the next character of the alphabet.
 REPEAT = 0.05
+#: The alphabets in order of value; the first 16 characters of the first are those of hexadecimal numbers.
+ONE_CASE, BASE_64 = DIGITS + LOWER, UPPER + LOWER + DIGITS + "+/"
+#: Correlation of the runs test and the serial one on random strings: both look at neighbours.
+SHARED = 0.75
 
 
 def _once(value: Column, use) -> Column:
@@ -85,6 +95,37 @@ def _by_code(values: dict[str, float]) -> Column:
     return F.lit([values.get(chr(k), 0.0) for k in range(128)])
 
 
+def looks_random(chars: Column) -> Column:
+    """Logarithm of the chance that a random string is as uneven as ``chars``, by all three tests together."""
+    part = F.array_join(chars, "")
+    size = F.when(part.rlike("^[0-9a-f]+$"), 16).when(part.rlike("^[0-9a-z]+$"), len(ONE_CASE)).otherwise(len(BASE_64))
+    one_case, base_64 = ({c: float(k) for k, c in enumerate(alphabet)} for alphabet in (ONE_CASE, BASE_64))
+    base_64 |= {"-": 62.0, "_": 63.0, "=": 63.0}
+
+    def tested(case: Column) -> Column:
+        size, n = case["size"], F.size(case["values"])
+        middle, deviation = (size - 1) / 2, F.sqrt((size * size - 1) / 12)
+
+        def neighbours(measure) -> Column:
+            """Normal with variance 1 for random strings."""
+            first, second = F.slice(case["values"], F.lit(1), n - 1), F.slice(case["values"], F.lit(2), n - 1)
+            return F.aggregate(F.zip_with(first, second, lambda a, b: measure(a) * measure(b)), F.lit(0.0), lambda x, y: x + y) / F.sqrt(n - 1)
+
+        thirds = [F.ceil(size * k / 3) for k in range(4)]
+        uneven = -n  # chi-squared of the thirds of the alphabet, with two degrees of freedom
+        for low, high in zip(thirds, thirds[1:], strict=False):
+            found = F.size(F.filter(F.transform(case["values"], lambda v: (v >= low) & (v < high)), lambda x: x))
+            uneven = uneven + found * found * size / (n * (high - low))
+        # the sum over equal halves of the alphabet counts its runs
+        runs, serial = neighbours(lambda v: F.signum(v - middle)), neighbours(lambda v: (v - middle) / deviation)
+        return _once((uneven + (runs * runs - 2 * SHARED * runs * serial + serial * serial) / (1 - SHARED ** 2)) / 2,
+                     lambda half: F.log1p(half) - half)  # chi-squared with four degrees of freedom
+
+    codes = F.when(size < len(BASE_64), _by_code(one_case)).otherwise(_by_code(base_64))
+    values = _once(codes, lambda codes: F.transform(chars, lambda c: F.get(codes, F.ascii(c))))
+    return _once(F.struct(size.alias("size"), values.alias("values")), tested)
+
+
 def surprise(token: Column) -> Column:
     """Negative logarithm, in steps, of the chance that a structured token looks as random as ``token`` does."""
     letters = [(1 - EVEN_SHARE) * share / sum(LETTER_SHARES) + EVEN_SHARE / 26 for share in LETTER_SHARES]
@@ -104,13 +145,24 @@ def surprise(token: Column) -> Column:
             return -case["drawn"] - F.greatest(turn + F.get(log_shares, b), expected)  # greatest passes over nulls
 
         def part(done: Column, x: Column) -> Column:
-            return F.struct(F.greatest(done["now"] + x, F.lit(0.0)).alias("now"), F.greatest(done["most"], done["now"] + x).alias("most"))
+            now = done["now"] + x
+            better = now > done["most"]
+            return F.struct(
+                F.greatest(now, F.lit(0.0)).alias("now"), F.when(now > 0, done["start"]).otherwise(done["at"] + 1).alias("start"),
+                (done["at"] + 1).alias("at"), F.greatest(done["most"], now).alias("most"),
+                F.when(better, done["start"]).otherwise(done["first"]).alias("first"), F.when(better, done["at"]).otherwise(done["last"]).alias("last"))
+
+        def steps(best: Column) -> Column:
+            # any place may start the part, and one of three alphabets was chosen
+            odds = best["most"] - F.log(3.0 * size)
+            tested = odds + looks_random(F.slice(case["chars"], best["first"], best["last"] - best["first"] + 2))
+            return F.when(odds > 0, F.greatest(F.least(F.floor(STEPS * tested), F.lit(MOST_STEPS)), F.lit(0)).cast("int")).otherwise(F.lit(0))
 
         size = F.size(case["chars"])
         pairs = F.zip_with(F.slice(case["chars"], F.lit(1), size - 1), F.slice(case["chars"], F.lit(2), size - 1), lambda a, b: F.concat(a, b))
-        most = F.aggregate(F.transform(pairs, gain), F.struct(F.lit(0.0).alias("now"), F.lit(0.0).alias("most")), part)["most"]
-        # any place may start the part, and one of three alphabets was chosen
-        return F.greatest(F.least(F.floor(STEPS * (most - F.log(3.0 * size))), F.lit(MOST_STEPS)), F.lit(0)).cast("int")
+        begin = F.struct(F.lit(0.0).alias("now"), F.lit(1).alias("start"), F.lit(1).alias("at"), F.lit(0.0).alias("most"),
+                         F.lit(1).alias("first"), F.lit(1).alias("last"))
+        return _once(F.aggregate(F.transform(pairs, gain), begin, part), steps)
 
     plain = F.when(bare.rlike("[a-z]"), bare).otherwise(F.lower(bare))  # words all in capitals are as usual as small ones
     case = F.struct(plain.alias("bare"), drawn.alias("drawn"), F.filter(F.split(plain, ""), lambda x: x != "").alias("chars"))

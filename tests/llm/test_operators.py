@@ -155,6 +155,19 @@ def test_random_tokens_are_told_from_words(spark):
     assert not any(got[k] for k in range(60, 120))
 
 
+def test_randomness_tests_reject_few_random_strings_and_most_words(spark):
+    """Made-up keys: the chance that the tests give is met by that share of random strings, in each encoding."""
+    r, least = random.Random(1), 0.1
+    alphabets = {"hex": "0123456789abcdef", "one case": secret_scan.ONE_CASE, "base 64": secret_scan.BASE_64}
+    rows = [(name, "".join(r.choices(alphabet, k=n))) for name, alphabet in alphabets.items() for n in (20, 32, 48) for _ in range(500)]
+    rows += [("words", "-".join(r.choices("internal reports show different values for every country".split(), k=5))) for _ in range(300)]
+    chars = F.filter(F.split("token", ""), lambda x: x != "")
+    chance = F.exp(secret_scan.looks_random(chars))
+    got = spark.createDataFrame(rows, "kind string, token string").groupBy("kind").agg(F.avg((chance < least).cast("int")).alias("share")).collect()
+    shares = {x.kind: x.share for x in got}
+    assert shares.pop("words") > 0.95 and all(abs(x - least) < 0.03 for x in shares.values()) and len(shares) == 3
+
+
 def test_few_random_keys_are_found_among_many_ordinary_tokens(spark):
     """Made-up keys, some behind a name or a path, and made-up paths, names and numbered titles."""
     r = random.Random(6)
