@@ -25,7 +25,7 @@ def report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts, jams = read_flat_alerts(spark, tables_dir), read_flat_jams(spark, tables_dir)
     path = fresh_path(spark, "report_history")
     found = history.report_history(alerts, jams, checkpointed(history.scrape_days(alerts, jams)))
-    found.repartitionByRange("as_of", "report", "city", "street").write.partitionBy("as_of").parquet(path)
+    found.hint("rebalance", "as_of").write.partitionBy("as_of").parquet(path)
     return spark.read.schema(_HISTORY).parquet(path).select("as_of", "report", "city", "type", "street", "hour_block", "n", "total_length")
 
 
@@ -49,7 +49,7 @@ def log_changes(spark: SparkSession, root: str, flat_alerts: DataFrame) -> None:
     changes = history.incident_changes(seen)
     if last is not None:
         changes = changes.where(F.col("change_date") > F.lit(last["last_date"]))
-    changes.repartitionByRange("change_date", "uuid").write.partitionBy("change_date").parquet(f"{root}/changes/run={run}")
+    changes.hint("rebalance", "change_date").write.partitionBy("change_date").parquet(f"{root}/changes/run={run}")
     write_new(latest_versions(seen, ALERTS).select(*ALERT_RAW_COLUMNS), f"{root}/state/run={run}")
     spark.range(1).select(F.lit(run).alias("run"), F.lit(newest).alias("last_date")).write.mode("append").parquet(f"{root}/runs")
 
