@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from roadlens.operators.batches import union_batches
 from roadlens.operators.cleaning import ALERTS, latest_versions
 from roadlens.operators.validation import valid_alerts
+from roadlens.schemas import ALERT_RAW_SCHEMA
 from roadlens.session import checkpointed, fresh_path, read_parquet_if_present
+from roadlens.sinks.buckets import bucket, buckets_in, open_tables
 from roadlens.sinks.files import append, write_new
 from roadlens.sources import feed
 from roadlens.sources.exports import raw_alerts_from_exports
-from roadlens.sources.tables import flatten_alerts, read_table, table_path
+from roadlens.sources.tables import flatten_alerts, read_flat_alerts, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -133,16 +135,35 @@ def merge_incident_state(state: DataFrame, incoming_flat: DataFrame) -> DataFram
     return latest_versions(state.unionByName(valid_alerts(incoming_flat)), ALERTS)
 
 
+def upsert_alerts(spark: SparkSession, root: str, flat_alerts: DataFrame, buckets: int = 4096) -> None:
+    """Merges alerts into the current state stored in ``root``, by uuid.
+
+    The state lies in buckets by uuid, and only those that the alerts fall into are
+    read and written, so a batch costs what it touches.  Readers see a batch once it
+    is complete.  ``buckets`` must stay the same for a ``root``.
+    """
+    tables, run = open_tables(spark, root), uuid.uuid4().hex[:16]
+    newest = latest_versions(valid_alerts(flat_alerts), ALERTS).withColumn("bucket", bucket(["uuid"], buckets))
+    write_new(newest, f"{root}/incoming/run={run}")
+    newest = spark.read.parquet(f"{root}/incoming/run={run}")
+    touched = buckets_in(newest)
+    if touched:
+        tables.write(merge_incident_state(tables.read("state", ALERT_RAW_SCHEMA, touched), newest), "state", run)
+        tables.commit(run, {"state": (touched, touched)})
+
+
+def read_alert_state(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of each alert that was merged into ``root``."""
+    return open_tables(spark, root).read("state", ALERT_RAW_SCHEMA).drop("bucket")
+
+
 def upsert_incident_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stores the current state of the landed alerts, merges the feed's alerts into it
-    by uuid and returns the stored new state."""
-    flat = flatten_alerts(read_table(spark, tables_dir, "alerts_landed"))
-    state_path = fresh_path(spark, "incident_state")
-    write_new(latest_versions(valid_alerts(flat), ALERTS), f"{state_path}/v0")
-    incoming = flatten_alerts(feed.parse_feed(read_table(spark, tables_dir, "feed_payloads"))[0])
-    merged = merge_incident_state(spark.read.parquet(f"{state_path}/v0"), incoming)
-    write_new(merged, f"{state_path}/v1")
-    return spark.read.parquet(f"{state_path}/v1")
+    """The current state of the landed alerts after the feed's alerts were merged into it by uuid."""
+    root = fresh_path(spark, "incident_state")
+    buckets = 16  # for a table folder that is read once, a few files are enough
+    upsert_alerts(spark, root, read_flat_alerts(spark, tables_dir), buckets)
+    upsert_alerts(spark, root, flatten_alerts(feed.parse_feed(read_table(spark, tables_dir, "feed_payloads"))[0]), buckets)
+    return read_alert_state(spark, root)
 
 
 def combine_alert_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

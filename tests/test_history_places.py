@@ -9,7 +9,7 @@ import pytest
 
 from roadlens.operators import history, places
 from roadlens.operators.reconcile import reconcile
-from roadlens.plans import history_jobs
+from roadlens.plans import feed_jobs, history_jobs
 from roadlens.schemas import ALERT_RAW_SCHEMA
 
 ZONES = "zone string, north double, south double, west double, east double"
@@ -63,6 +63,21 @@ def test_change_log_grows_by_new_days_only(spark, tmp_path):
     assert log(later) == whole
 
 
+def test_upsert_rewrites_only_the_buckets_of_its_alerts(spark, tmp_path):
+    root = tmp_path / "state"
+
+    def upsert(*rows: tuple) -> dict[str, int]:
+        feed_jobs.upsert_alerts(spark, str(root), spark.createDataFrame(rows, ALERT_RAW_SCHEMA), buckets=32)
+        return {s.uuid: s.pub_millis for s in feed_jobs.read_alert_state(spark, str(root)).collect()}
+
+    whole = {f"u{k}": 10 for k in range(100)}
+    assert upsert(*(sighting(u, 1, n) for u, n in whole.items())) == whole
+    before = set(root.glob("state/run=*/bucket=*"))
+    assert upsert(sighting("u3", 2, 11), sighting("u4", 2, 9), sighting("u5", 2, 99, city="")) == whole | {"u3": 11}
+    assert len(before) > 20 and 0 < len(set(root.glob("state/run=*/bucket=*")) - before) <= 2
+    assert upsert(sighting("u5", 2, 99, city="")) == whole | {"u3": 11}
+
+
 def test_spellings_of_a_place_share_its_usual_name(spark):
     composed, split = "Maip\xfa", "Maipu" + chr(0x301)
     cities = [composed, split, split.upper(), "\tlima ", "LIMA", "LIMA", "Lima", None, " ", chr(0x2003), "Maipu"]
