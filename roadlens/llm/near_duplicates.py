@@ -8,20 +8,19 @@
    ``LONG_LIST`` entries (say, a sentence that a third of the corpus quotes, or
    thousands of versions of one text), each text is first compared with the most
    central one only, which links most versions.  What is linked by then needs no
-   comparing with each other.  The rest of the list is compared in blocks, but
-   for texts with enough values in short lists, who meet their partners there.
+   comparing with each other.  The others are compared in blocks of similar size,
+   once for all lists with the same central text.  Texts of long lists are listed
+   by twice as many values; one with two thirds of them outside long lists leaves
+   those, since a partner can't lack so many and meets it in a short list.
 3. Within a list, the smallest values of the union of two sketches estimate
    their similarity.  Texts without a partner that could reach the threshold
    leave, and a pair is looked at only in the first list that has both.
 4. For the texts left, full sets are compared and links found.  Each block
    returns just enough of its links to connect what they connect.
 
-A pair at the threshold escapes all lists with a chance of about 1 in 10^6.  It is
-higher where one text is the other, a widely copied one, with text of its own added,
-and differs too much from the most central copy: about 1 in 14,000 at a threshold of 85
-per cent and 1 in 1,700 at 80, since values that no other text has count as short lists.
-There is no cap on group sizes, partners or
-candidates.
+A pair at the threshold escapes all lists with a chance of about 1 in 10^6, also
+where one text is the other, a widely copied one, with text of its own added.
+There is no cap on group sizes, partners or candidates.
 
 Defined results: null, empty and blank texts have no shingles and stand alone;
 rows that repeat a document id are one document, linked if any of its texts is;
@@ -30,11 +29,12 @@ rows without an id are left out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.common import grouped, stored
@@ -44,8 +44,8 @@ from roadlens.llm.shingles import shingle_set
 SKETCH = 48
 LISTED = 12
 LONG_LIST = 100
-#: Short lists that a text must be in to be left out of the long ones.
-ENOUGH_LISTS = 8
+#: The same for texts that stand in a long list.
+LISTED_IF_CROWDED = 24
 #: Texts of a long list that are compared with each other at once.
 BLOCK = 256
 #: Marks groups of a central text and those compared with it.
@@ -174,46 +174,77 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
 
 
 def _links_between_classes(rows: DataFrame, classes: DataFrame, least_percent: int, width: int) -> DataFrame:
-    @F.arrow_udf("array<long>")
-    def listed(sketches: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(s[:8 * LISTED], "<i8") for s in sketches.to_pylist()], pa.list_(pa.int64()))
-
-    entries = stored(classes.select("id", "n", F.explode(listed("sketch")).alias("value")), "list_entries")
-    lists = entries.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    entries = stored(entries.join(lists, "value"), "list_entries")  # most values stand in one text only
+    entries = _list_entries(classes)
     long = entries.where(F.col("length") > LONG_LIST)
-    crowded = stored(long.groupBy("id").agg(F.count("*").alias("long"), F.max("n").alias("n"), F.sum("length").alias("weight")), "crowded_texts")
+    crowded = stored(long.groupBy("id").agg(
+        F.count("*").alias("long"), F.max("n").alias("n"), F.max("listed").alias("listed"), F.sum("length").alias("weight")), "crowded_texts")
 
     # short lists as they are, and each text of long ones with the most central text of its lists
     weighed = long.select("value", "id").join(crowded.select("id", "weight"), "id")
-    central = F.max(F.struct("weight", F.col("id").alias("hub"))).alias("central")
-    hubs = weighed.select("value", "id").join(weighed.groupBy("value").agg(central), "value").groupBy("id").agg(F.max("central").alias("central"))
-    led = hubs.select("id", F.col("central.hub").alias("value")).where("id != value")
-    sizes = led.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    led = led.join(sizes, "value").select("value", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("second"), "id")
-    around = led.select("value", F.lit(HUB).alias("first"), "second", F.col("second").alias("own"), "id").union(
-        led.groupBy("value", "second").agg(F.lit(HUB).alias("own")).select("value", F.lit(HUB), "second", "own", F.col("value")))
-    short = entries.where(F.col("length") <= LONG_LIST).select("value", F.lit(0), F.lit(0), F.lit(0), "id")
+    central = stored(weighed.groupBy("value").agg(F.max(F.struct("weight", F.col("id").alias("hub"))).alias("central")), "central_texts")
+    led = weighed.select("value", "id").join(central, "value").groupBy("id").agg(F.max("central").alias("central"))
+    led = led.select("id", F.col("central.hub").alias("value")).where("id != value")
+    sizes = led.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    led = led.join(sizes, "value").select("value", F.pmod(F.xxhash64("id"), "blocks").alias("second"), "id")
+    hub, none = F.lit(HUB).cast("long"), F.lit(0).cast("long")
+    around = led.select("value", hub.alias("first"), "second", F.col("second").alias("own"), "id").union(
+        led.groupBy("value", "second").agg(hub.alias("own")).select("value", hub, "second", "own", F.col("value")))
+    short = entries.where(F.col("length") <= LONG_LIST).select("value", none, none, none, "id")
     edges = stored(_confirmed(around.union(short), rows, classes, least_percent, width), "near_links")
 
-    # texts that long lists can do without: enough of their values lie in short ones, or more than a partner can lack
-    few = F.least("n", F.lit(LISTED)) - F.col("long")
-    lacking = F.col("n") * (100 - least_percent) / least_percent
-    needed = crowded.where((few < ENOUGH_LISTS) & ((F.col("n") > LISTED) | (few <= lacking))).select("id")
+    # texts that long lists can do without: more of their values lie outside than a partner can lack
+    outside = F.col("listed") - F.col("long")
+    enough = (F.when(F.col("n") <= LISTED, outside > F.col("n") * (100 - least_percent) / least_percent)
+              .when(F.col("listed") <= LISTED, outside >= LISTED - 1).otherwise(3 * outside >= 2 * F.col("listed")))
+    needed = crowded.where(~enough).select("id", "n")
     groups = connected_components(edges).withColumnRenamed("node", "id")
-    members = stored(long.select("value", "id").join(needed, "id").join(groups, "id", "left").select(
-        "value", "id", F.coalesce("component", "id").alias("component")), "list_members")
-    # the largest group of a list is linked already, so only the others are compared, with it and with each other
-    counts = members.groupBy("value", "component").agg(F.count("*").alias("n")).groupBy("value").agg(
-        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all")).where(F.col("all") > F.col("main.n"))
-    others, main = (F.ceil(n / BLOCK).cast("int") for n in (F.col("all") - F.col("main.n"), F.col("main.n")))
-    is_main, place = F.col("component") == F.col("main.component"), F.xxhash64("id")
-    own = F.when(is_main, F.col("others") + F.pmod(place, "mains")).otherwise(F.pmod(place, "others")).cast("int")
-    met = F.col("others") + F.when(is_main, 0).otherwise(F.col("mains"))
-    dealt = members.join(counts.withColumns({"others": others, "mains": main}), "value").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), met - 1)))
-    dealt = dealt.select("value", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "id")
-    return edges.union(_confirmed(dealt, rows, classes, least_percent, width))
+    families = long.select("value", "id").join(needed, "id").join(central, "value").select(F.col("central.hub").alias("value"), "id", "n").distinct()
+    members = families.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return edges.union(_confirmed(_dealt(stored(members, "list_members"), least_percent), rows, classes, least_percent, width))
+
+
+def _list_entries(classes: DataFrame) -> DataFrame:
+    """(value, id, n, listed, length) of all lists with several texts; texts of long lists are listed by more values."""
+    def values(first: int, end: int):
+        @F.arrow_udf("array<long>")
+        def part(sketches: pa.Array) -> pa.Array:
+            return pa.array([np.frombuffer(s[8 * first:8 * end], "<i8") for s in sketches.to_pylist()], pa.list_(pa.int64()))
+        return F.explode(part("sketch")).alias("value")
+
+    entries = stored(classes.select("id", "n", values(0, LISTED)), "list_entries")
+    long = entries.groupBy("value").agg(F.count("*").alias("length")).where(F.col("length") > LONG_LIST)
+    crowded = stored(entries.join(long, "value", "left_semi").select("id").distinct(), "crowded_texts")
+    more = classes.join(crowded, "id", "left_semi").select("id", "n", values(LISTED, LISTED_IF_CROWDED))
+    listed = F.least("n", F.lit(LISTED))
+    entries = entries.join(crowded.withColumn("crowded", F.lit(True)), "id", "left").select("id", "n", "value", F.when(
+        F.col("crowded"), F.least("n", F.lit(LISTED_IF_CROWDED))).otherwise(listed).alias("listed"))
+    entries = stored(entries.union(more.select("id", "n", "value", F.least("n", F.lit(LISTED_IF_CROWDED)))), "list_entries")
+    lengths = entries.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
+    return stored(entries.join(lengths, "value"), "list_entries")  # most values stand in one text only
+
+
+def _dealt(members: DataFrame, least_percent: int) -> DataFrame:
+    """Blocks of texts to compare, from (value, id, n, component) of the texts around each central one.
+
+    The largest component is linked already, so its texts meet only the others.
+    Linked texts are of similar size, so a block meets those of its own band of
+    sizes and of the two beside it.
+    """
+    sizes = members.groupBy("value", "component").agg(F.count("*").alias("size")).groupBy("value").agg(
+        F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all")).where(F.col("all") > F.col("main.size"))
+    band = F.floor(F.log(F.col("n").cast("double")) / (1.001 * math.log(100 / least_percent)))
+    placed = members.join(sizes, "value").select("value", "id", band.alias("band"), (F.col("component") == F.col("main.component")).alias("linked"))
+    blocks = stored(placed.groupBy("value", "band", "linked").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "list_blocks")
+    others = blocks.select("value", F.col("band").alias("near"), F.col("linked").alias("other_linked"), F.col("blocks").alias("other_blocks"))
+    met = blocks.withColumn("near", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1))).join(
+        others, ["value", "near"]).where("not (linked and other_linked)")
+
+    def name(band: str, linked: str, place: Column) -> Column:
+        return F.shiftleft(2 * F.col(band) + F.col(linked).cast("long"), 40) + place
+
+    dealt = placed.join(met, ["value", "band", "linked"]).withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_blocks") - 1)))
+    dealt = dealt.withColumns({"own": name("band", "linked", F.pmod(F.xxhash64("id"), "blocks")), "other": name("near", "other_linked", F.col("place"))})
+    return dealt.select("value", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "id")
 
 
 def _confirmed(dealt: DataFrame, rows: DataFrame, classes: DataFrame, least_percent: int, width: int) -> DataFrame:
@@ -225,7 +256,7 @@ def _confirmed(dealt: DataFrame, rows: DataFrame, classes: DataFrame, least_perc
         "lists", F.when(F.col("first") == HUB, F.array("value")).otherwise(F.col("lists")))
     hopeful = stored(
         listed_texts.select(*keys, "own", "id", "n", "sketch", "lists").repartition(*keys).sortWithinPartitions(*keys)
-        .mapInArrow(_hopeful(least_percent / 100), "value long, first int, second int, own int, id long, n long"), "list_partners")
+        .mapInArrow(_hopeful(least_percent / 100), "value long, first long, second long, own long, id long, n long"), "list_partners")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

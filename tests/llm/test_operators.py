@@ -80,11 +80,8 @@ def test_merged_transforms_give_equal_prefixes():
         assert len(set().union(*groups.values())) == len(groups)
 
 
-@pytest.mark.parametrize("long_list", [100, 3])
-def test_near_duplicates_equal_all_pairs(documents, texts, monkeypatch, long_list):
-    monkeypatch.setattr(near_duplicates, "LONG_LIST", long_list)
-    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
-    sets = [(i, set(shingle_set(t).tolist())) for i, t in texts if i is not None]
+def linked_groups(sets: list[tuple[int, set]]) -> dict[int, int]:
+    """Smallest id reachable over pairs that share 85 per cent, by comparing all of them."""
     label = {i: i for i, _ in sets}
     changed = True
     while changed:
@@ -94,12 +91,37 @@ def test_near_duplicates_equal_all_pairs(documents, texts, monkeypatch, long_lis
                 if x and y and 100 * len(x & y) >= 85 * len(x | y) and label[a] < label[b]:
                     label[b] = label[a]
                     changed = True
+    return label
+
+
+@pytest.mark.parametrize("long_list", [100, 3])
+def test_near_duplicates_equal_all_pairs(documents, texts, monkeypatch, long_list):
+    monkeypatch.setattr(near_duplicates, "LONG_LIST", long_list)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    sets = [(i, set(shingle_set(t).tolist())) for i, t in texts if i is not None]
+    label = linked_groups(sets)
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(documents, least_percent=85).collect()}
     assert {i: r.component_id for i, r in got.items()} == label
     assert {i for i, r in got.items() if r.kept} == {i for i, c in label.items() if i == c}
     assert all(got[i].n_shingles == len(s) for i, s in sets)
 
 
+def test_versions_of_a_widely_copied_text_keep_all_their_links(spark, monkeypatch):
+    """Made-up versions with changed words, cut ends and additions of their own, beside texts that only quote a passage."""
+    monkeypatch.setattr(near_duplicates, "LONG_LIST", 20)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    r = random.Random(11)
+    words = prose(r, 160).split()
+    versions = [" ".join(w if r.random() > rate else prose(r, 1) for w in words) for rate in (0.005, 0.01, 0.02, 0.03) for _ in range(30)]
+    versions += [" ".join(words) + " " + prose(r, n) for n in range(12, 36)] + [" ".join(words[:-n]) for n in range(12, 36)]
+    versions += [f"{prose(r, n)} {' '.join(words[:40])} {prose(r, n)}" for n in range(1, 60)]
+    r.shuffle(versions)
+    sets = [(i, set(shingle_set(t).tolist())) for i, t in enumerate(versions)]
+    documents = spark.createDataFrame(list(enumerate(versions)), "doc_id long, text string")
+    got = near_duplicates.near_duplicates(documents, least_percent=85).collect()
+    assert {x.doc_id: x.component_id for x in got} == linked_groups(sets)
+
+
 def test_byte_bpe_equals_tiktoken_and_comes_back(spark, documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = byte_bpe.read_ranks(spark, path)
