@@ -2,7 +2,8 @@
 
 A call is a message whose text is a JSON object with ``call`` (its id), ``name``,
 ``arguments`` and, if it uses what other calls returned, their ids in ``after``.  An object that
-names a key twice isn't valid.
+names a key twice isn't valid.  A call that can't be read, be it broken or too long to parse, is reported
+with that problem, its turn and nothing else.
 A result is one with ``result`` (the call's id) and ``content``.  Calls and
 results meet in a hash join on conversation and id.  A call's step is the length
 of the longest chain of calls that it builds on.  Arguments are checked against
@@ -51,6 +52,13 @@ def read_messages(messages: DataFrame, conversation: str = "conv_id", turn: str
                                     F.to_json(F.try_variant_get("_json", "$.content", "variant")).alias("content")))
 
 
+def unreadable_calls(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", text: str = "text") -> DataFrame:
+    """(conv_id, turn) of every message that has the form of a call but can't be parsed."""
+    call = F.ltrim(text).startswith("{") & F.contains(F.col(text), F.lit('"call"'))
+    return messages.where(call & F.col(conversation).isNotNull() & F.try_parse_json(text).isNull()).select(
+        F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"))
+
+
 def steps(calls: DataFrame) -> DataFrame:
     """(conv, call, step) of every call: 0 if it builds on none, else one more than the last it waits for."""
     links = calls.select("conv", "call", F.explode(F.array_distinct("after")).alias("needs"))
@@ -99,7 +107,7 @@ def check_arguments(calls: DataFrame, parameters: DataFrame) -> DataFrame:
 
 def link_tool_calls(messages: DataFrame, parameters: DataFrame, conversation: str = "conv_id",
                     turn: str = "turn", text: str = "text") -> DataFrame:
-    """One row per call: (conv_id, call, turn, result_turn, step, problems, message)."""
+    """One row per call: (conv_id, call, turn, result_turn, step, problems, message); unreadable ones have no ``call``."""
     calls, results = read_messages(messages, conversation, turn, text)
     calls = stored(calls, "tool_calls")
     linked = check_arguments(calls, parameters).join(results, ["conv", "call"], "left").join(steps(calls), ["conv", "call"])
@@ -107,5 +115,7 @@ def link_tool_calls(messages: DataFrame, parameters: DataFrame, conversation: st
     plain = F.to_json(F.struct("call", "name", "step", "result_turn"))
     whole = F.concat(F.lit('{"arguments":'), F.coalesce("arguments", F.lit("null")), F.lit(',"content":'),
                      F.coalesce("content", F.lit("null")), F.lit(","), F.substring(plain, F.lit(2), F.length(plain)))
-    return linked.select(F.col("conv").alias("conv_id"), "call", "turn", "result_turn", "step", "problems",
-                         F.to_json(F.parse_json(whole)).alias("message"))
+    linked = linked.select(F.col("conv").alias("conv_id"), "call", "turn", "result_turn", "step", "problems",
+                           F.to_json(F.parse_json(whole)).alias("message"))
+    unreadable = unreadable_calls(messages, conversation, turn, text).withColumn("problems", F.array(F.lit("unreadable")))
+    return linked.unionByName(unreadable, allowMissingColumns=True)

@@ -244,6 +244,16 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert json.loads(message)["content"] == {"a": 2, "z": 1}
 
 
+def test_unreadable_tool_calls_are_reported(spark):
+    """Made-up turns: a call cut short, one that names a key twice, a readable one, and messages that are no calls."""
+    turns = [(1, 0, '{"call":"a","name":"find","arguments":{"q":'), (1, 1, ' {"call":"b","call":"c","name":"find"}'), (1, 2, '{"call":"d","name":"find"}'),
+             (1, 3, "{broken"), (1, 4, 'say "call"'), (1, 5, None), (None, 0, '{"call":"e"')]
+    tools = spark.createDataFrame([("find", None, None, None)], "tool string, parameter string, type string, required boolean")
+    linked = tool_calls.link_tool_calls(spark.createDataFrame(turns, "conv_id long, turn long, text string"), tools)
+    assert {(r.conv_id, r.turn, r.call, tuple(r.problems)) for r in linked.collect()} == {
+        (1, 0, None, ("unreadable",)), (1, 1, None, ("unreadable",)), (1, 2, "d", ())}
+
+
 def test_licences_come_from_the_text_or_the_nearest_directory(spark):
     files = [("a/LICENSE", licenses.TEMPLATES["MIT"]), ("a/b/one.txt", "some text"), ("a/b/c/COPYING", "x\n" + licenses.TEMPLATES["GPL-3.0"]),
              ("a/b/c/d/two.txt", None), ("a/b/c/three.txt", "words\n" + licenses.TEMPLATES["Apache-2.0"] + "\nmore " * 50), ("four.txt", ""), (None, "text")]
