@@ -80,6 +80,12 @@ def test_merged_transforms_give_equal_prefixes():
         assert len(set().union(*groups.values())) == len(groups)
 
 
+def test_merge_carries_only_strings_of_full_length():
+    shard = np.frombuffer(b"abcdef\xffab\xffbcdef\xff", np.uint8)
+    places, interval = merged_intervals([shard[:10], shard[10:]], 4)
+    assert places.tolist() == [0, 1, 10, 2, 11] and interval.tolist() == [0, 1, 1, 2, 2]
+
+
 def linked_groups(sets: list[tuple[int, set]]) -> dict[int, int]:
     """Smallest id reachable over pairs that share 85 per cent, by comparing all of them."""
     label = {i: i for i, _ in sets}
