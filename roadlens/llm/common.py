@@ -1,4 +1,4 @@
-"""What several operators need: stored tables, and the groups of a sorted partition."""
+"""What several operators need: stored tables, small batches, and the groups of a sorted partition."""
 
 from __future__ import annotations
 
@@ -11,6 +11,17 @@ from pyspark.sql import DataFrame
 from roadlens.session import fresh_path
 
 
+#: Texts that a worker unpacks at once.
+TEXTS = 1_000
+
+
+def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker holds fewer unpacked texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new Parquet table of the shared work folder and read again.
 

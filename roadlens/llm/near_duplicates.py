@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import grouped, stored
+from roadlens.llm.common import few_at_once, grouped, stored
 from roadlens.llm.components import connected_components
 from roadlens.llm.shingles import shingle_set
 
@@ -56,7 +56,7 @@ MARGIN = 5 * (0.85 * 0.15 / SKETCH) ** 0.5
 
 def _sketched(width: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_once(batches):
             sets = [shingle_set(t, width) for t in batch.column("text").to_pylist()]
             signs = [(int(s.sum()) ^ len(s) << 40) & 2**63 - 1 if len(s) else None for s in sets]
             yield pa.record_batch({
@@ -259,7 +259,7 @@ def _confirmed(dealt: DataFrame, rows: DataFrame, classes: DataFrame, least_perc
         .mapInArrow(_hopeful(least_percent / 100), "value long, first long, second long, own long, id long, n long"), "list_partners")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_once(batches):
             sets = [shingle_set(t, width) for t in batch.column("text").to_pylist()]
             yield pa.record_batch({"id": batch.column("id"), "size": pa.array([len(s) for s in sets], pa.int64()),
                                    "members": pa.array([s.astype("<u8").tobytes() for s in sets], pa.binary())})

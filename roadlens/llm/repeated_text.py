@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.bwt_merge import END, merged_intervals
-from roadlens.llm.common import grouped, stored
+from roadlens.llm.common import few_at_once, grouped, stored
 from roadlens.llm.shingles import mixed
 
 LENGTH = 50
@@ -46,8 +46,6 @@ MERGE, SHARD = 1 << 18, 1 << 16
 HASH_SHIFT = 16
 #: Seeds that a task holds before it packs them.
 HELD = 500_000
-#: Texts that are unpacked at once.
-TEXTS = 1_000
 
 
 def _powers(base: int) -> np.ndarray:
@@ -125,13 +123,6 @@ def _unpacked(batch: pa.RecordBatch) -> np.ndarray:
 PACKED = "group long, " + ", ".join(f"`{n}` binary" for n in SEEDS.names)
 
 
-def _some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, fewer at a time."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS):
-            yield batch.slice(at, TEXTS)
-
-
 def text_code(text: bytes | pa.Buffer) -> int:
     """Tells rows of one id apart."""
     return xxhash.xxh32_intdigest(text)
@@ -140,7 +131,7 @@ def text_code(text: bytes | pa.Buffer) -> int:
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, code, text) with texts compressed, as they are exchanged twice."""
     pack = zstandard.ZstdCompressor().compress
-    for batch in _some(batches):
+    for batch in few_at_once(batches):
         texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
         yield pa.record_batch({"id": batch.column("id"), "code": pa.array(map(text_code, texts), pa.int64()),
                                "text": pa.array(map(pack, texts), pa.binary())})
@@ -250,7 +241,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
         *(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ns", "hashes")))  # at most the seeds of one text
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _some(batches):
+        for batch in few_at_once(batches):
             found = []
             for row in batch.to_pylist():
                 raw = zstandard.decompress(row["text"])
@@ -268,7 +259,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
         *(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ns")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _some(batches):
+        for batch in few_at_once(batches):
             out = []
             for row in batch.to_pylist():
                 raw = zstandard.decompress(row["text"])

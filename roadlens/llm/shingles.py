@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Words whose hashes a worker remembers; beyond that it starts anew.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 100_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _known: dict[bytes, int] = {}

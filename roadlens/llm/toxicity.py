@@ -152,7 +152,7 @@ def score(text: Column, machine: FactorizationMachine) -> Column:
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
         margins = []
-        for t in texts.to_pylist():
+        for t in (text.as_py() for text in texts):  # not a copy of all texts at once
             found = {k for w in set(WORD.findall(t.lower())) for k in places(w)} if t else ()
             margins.append(machine.margin(np.array(sorted(found), np.int64)))
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(margins, float), -30, 30))), pa.float64())

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -86,6 +87,13 @@ def test_merge_carries_only_strings_of_full_length():
     assert places.tolist() == [0, 1, 10, 2, 11] and interval.tolist() == [0, 1, 1, 2, 2]
 
 
+def test_texts_are_sketched_few_at_once():
+    batch = pa.record_batch({"id": pa.array(range(2500)), "text": pa.array([f"one two three four five {k}" for k in range(2500)])})
+    sketched = list(near_duplicates._sketched(5)(iter([batch])))
+    assert max(b.num_rows for b in sketched) <= 1000
+    assert [i for b in sketched for i in b.column("id").to_pylist()] == list(range(2500))
+
+
 def linked_groups(sets: list[tuple[int, set]]) -> dict[int, int]:
     """Smallest id reachable over pairs that share 85 per cent, by comparing all of them."""
     label = {i: i for i, _ in sets}
