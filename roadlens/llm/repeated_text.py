@@ -22,7 +22,7 @@ smaller ids; rows without an id stay as they are and cover nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -128,22 +128,29 @@ def text_code(text: bytes | pa.Buffer) -> int:
     return xxhash.xxh32_intdigest(text)
 
 
-def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _no_code(text: bytes | pa.Buffer) -> int:
+    """For texts whose ids are all different: codes would be a sixth of what is exchanged."""
+    return 0
+
+
+def _coded(code_of: Callable[[bytes | pa.Buffer], int]):
     """(id, code, text) with texts compressed, as they are exchanged twice."""
-    pack = zstandard.ZstdCompressor().compress
-    for batch in few_at_once(batches):
-        texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
-        yield pa.record_batch({"id": batch.column("id"), "code": pa.array(map(text_code, texts), pa.int64()),
-                               "text": pa.array(map(pack, texts), pa.binary())})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in few_at_once(batches):
+            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+            yield pa.record_batch({"id": batch.column("id"), "code": pa.array(map(code_of, texts), pa.int64()),
+                                   "text": pa.array(map(pack, texts), pa.binary())})
+    return run
 
 
-def _find_seeds(groups: int):
+def _find_seeds(groups: int, code_of: Callable[[bytes | pa.Buffer], int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for id_, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
                 raw = text.as_buffer() or b""  # not a copy of all texts at once
-                whole, code = np.frombuffer(raw, np.uint8), text_code(raw)
+                whole, code = np.frombuffer(raw, np.uint8), code_of(raw)
                 for at in range(0, len(whole) - LENGTH + 1, CHUNK):
                     hashes, around, first, n = seeds(whole[at:at + CHUNK + LENGTH - 1])
                     part = np.empty(len(first), SEEDS)
@@ -234,9 +241,11 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     """(doc_id, n_bytes, n_removed, n_spans, spans, kept) of every document; ``kept`` holds the bytes left."""
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = rows.where("id is not null").mapInArrow(_find_seeds(-(-total // GROUP) or 1), PACKED)
+    named = rows.where("id is not null")
+    code_of = _no_code if named.groupBy("id").count().where("count > 1").isEmpty() else text_code
+    found = named.mapInArrow(_find_seeds(-(-total // GROUP) or 1, code_of), PACKED)
     settled = stored(found.repartition("group").sortWithinPartitions("group").mapInArrow(_settle, PACKED), "repeat_seeds")
-    coded = rows.mapInArrow(_coded, "id long, code long, text binary")
+    coded = rows.mapInArrow(_coded(code_of), "id long, code long, text binary")
     asked = settled.where("group = 0").mapInArrow(_per_text, PER_TEXT).groupBy("id", "code").agg(
         *(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ns", "hashes")))  # at most the seeds of one text
 

@@ -48,7 +48,11 @@ def documents(spark, texts):
     return spark.createDataFrame([(i, t, None if k % 9 == 0 else f"s{k % 3}", k, "x", 1) for k, (i, t) in enumerate(texts)], DOCUMENTS).repartition(3)
 
 
-def test_repeated_strings_leave(documents, texts):
+@pytest.mark.parametrize("ids_repeat", [True, False])
+def test_repeated_strings_leave(documents, texts, ids_repeat):
+    if not ids_repeat:
+        documents = documents.dropDuplicates(["doc_id"]).localCheckpoint()
+        texts = [(r.doc_id, r.text) for r in documents.select("doc_id", "text").collect()]
     first: dict[bytes, int] = {}
     for i, t in texts:
         b = (t or "").encode()
