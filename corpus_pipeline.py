@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import byte_bpe, mixing, near_duplicates, secret_scan, toxicity
-from roadlens.llm.common import stored
+from roadlens.llm.common import split_by_ids, stored
 from roadlens.llm.queries import RANK_FILE
 
 #: How often the mix repeats a small source at most.
@@ -28,10 +28,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies, and of each id."""
     found = stored(near_duplicates.near_duplicates(docs).select("doc_id", "kept", "n_rows"), "near_duplicates")
-    single = docs.join(found.where("not kept or n_rows > 1").select("doc_id"), "doc_id", "left_anti")
+    listed = found.where("not kept or n_rows > 1").select("doc_id")
+    maybe, single = split_by_ids(docs, listed, "doc_id")
+    single = single.unionByName(maybe.join(listed, "doc_id", "left_anti"))
     repeated = found.where("kept and n_rows > 1").select("doc_id")
     if not repeated.isEmpty():
-        single = single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        single = single.unionByName(maybe.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     return single.select(docs.columns)
 
 

@@ -1,4 +1,4 @@
-"""What several operators need: stored tables, small batches, and the groups of a sorted partition."""
+"""What several operators need: stored tables, small batches, lookups that spare most texts a shuffle, and the groups of a sorted partition."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadlens.session import fresh_path
 
 
 #: Texts that a worker unpacks at once.
 TEXTS = 1_000
+#: Words of 64 bits that a filter of ids has at most (4 MB), however many ids there are.
+FILTER_WORDS = 2**19
 
 
 def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,6 +36,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def split_by_ids(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``ids``, and all others, whose key is not.
+
+    A join with more ids than fit a broadcast shuffles every row with its text.
+    This filter has about 16 bits for each id and is sent to all tasks, so that
+    only the first part (the wanted rows and some 6% of the others) needs the join.
+    """
+    words = min(ids.count() // 4 + 1, FILTER_WORDS)
+    slot = F.pmod(F.xxhash64(F.col(key).cast(ids.schema[key].dataType)), F.lit(64 * words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    word = F.shiftright(slot, 6)
+    set_bits = ids.groupBy(word.alias("id")).agg(F.bit_or(bit).alias("bits"))
+    filled = rows.sparkSession.range(words).join(set_bits, "id", "left").select(
+        F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")).alias("word"))
+    bits = stored(filled.agg(F.sort_array(F.collect_list("word"))["bits"].alias("bits")), "id_filter")
+    # as a subquery: Spark would move the join that follows ahead of one with this single row
+    found = F.get(bits.scalar(), word.cast("int")).bitwiseAND(bit) != 0
+    return rows.where(found), rows.where(~found)
+
+
 def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The rows of each key, from batches sorted by the keys."""
     rest = None

@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import few_at_once, grouped, stored
+from roadlens.llm.common import few_at_once, grouped, split_by_ids, stored
 from roadlens.llm.components import connected_components
 from roadlens.llm.shingles import shingle_set
 
@@ -264,8 +264,9 @@ def _confirmed(dealt: DataFrame, rows: DataFrame, classes: DataFrame, least_perc
             yield pa.record_batch({"id": batch.column("id"), "size": pa.array([len(s) for s in sets], pa.int64()),
                                    "members": pa.array([s.astype("<u8").tobytes() for s in sets], pa.binary())})
 
-    wanted = hopeful.select("id", "n").distinct()
-    sets = rows.join(wanted.select("id"), "id", "left_semi").mapInArrow(members, "id long, size long, members binary")
+    wanted = stored(hopeful.select("id").distinct(), "wanted_texts")
+    maybe, _ = split_by_ids(rows, wanted, "id")
+    sets = maybe.join(wanted, "id", "left_semi").mapInArrow(members, "id long, size long, members binary")
     sets = stored(sets, "shingle_sets")
     full = hopeful.join(sets.withColumnRenamed("size", "n"), ["id", "n"])
     return full.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_linked(least_percent), "a long, b long")
